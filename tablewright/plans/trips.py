@@ -53,6 +53,16 @@ TRIP_TABLE = "trip_entities"
 DEFAULT_KIND = "YellowTripdata2019"
 ENTITY_ID = "entity_id"
 
+# Every property an exported trip entity may carry, all held as text.
+TRIP_ENTITY_SCHEMA = (
+    "entity_id BIGINT, kind STRING, VendorID STRING, tpep_pickup_datetime STRING, "
+    "tpep_dropoff_datetime STRING, lpep_pickup_datetime STRING, lpep_dropoff_datetime STRING, "
+    "passenger_count STRING, trip_distance STRING, RatecodeID STRING, store_and_fwd_flag STRING, "
+    "PULocationID STRING, DOLocationID STRING, payment_type STRING, fare_amount STRING, "
+    "extra STRING, mta_tax STRING, tip_amount STRING, tolls_amount STRING, "
+    "improvement_surcharge STRING, total_amount STRING, ehail_fee STRING, trip_type STRING"
+)
+
 # The trip key: a repeated import of one trip repeats these four properties.
 TRIP_KEY = ("fare_amount", "DOLocationID", "PULocationID", "tpep_pickup_datetime")
 

@@ -173,3 +173,8 @@ UNION ALL SELECT '50%', QUANTILE_CONT(x, 0.5) FROM d
 UNION ALL SELECT '75%', QUANTILE_CONT(x, 0.75) FROM d
 UNION ALL SELECT 'max', MAX(x) FROM d
 """
+
+TRIP_COUNTS_STREAM = """
+SELECT passenger_count, COUNT(*) AS trips FROM trip_entities
+WHERE kind = 'YellowTripdata2019' GROUP BY passenger_count
+"""

@@ -97,11 +97,12 @@ def write_table(df: DataFrame, location: str, *, table: str | None = None,
     ``partition_by`` gives one folder per value; ``cluster_by`` range-partitions
     on the partition and clustering columns and sorts each task's rows on them,
     so a large partition value is spread over several sorted files instead of
-    landing in one task.
+    landing in one task. Frames already laid out (see the warehouse loads) are
+    written as they are when ``cluster_by`` is empty.
     """
     out = df
-    order = [*partition_by, *cluster_by]
-    if order:
+    if cluster_by:
+        order = [*partition_by, *cluster_by]
         out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.format(fmt).mode(mode).option("path", location)
     if partition_by:
