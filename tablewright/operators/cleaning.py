@@ -53,17 +53,19 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(KEY_COUNT))
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str], name: str = "repeated_keys") -> KeySet:
+def repeated_keys(df: DataFrame, keys: Sequence[str], name: str = "repeated_keys",
+                  extra_metrics: Sequence[Column] = ()) -> KeySet:
     """Materialise the keys that occur more than once in ``df``, with their counts.
 
     The count runs as a partial aggregation; only the repeated keys (usually a
     small share) are written, and their measured size decides how they are
-    joined later.
+    joined later. ``extra_metrics`` are aggregates over the written key table.
     """
     repeated = key_counts(df, keys).where(F.col(KEY_COUNT) > 1)
     table, metrics = materialize(
         repeated, name,
-        extra_metrics=[F.coalesce(F.sum(KEY_COUNT), F.lit(0)).alias("repeated_rows")])
+        extra_metrics=[F.coalesce(F.sum(KEY_COUNT), F.lit(0)).alias("repeated_rows"),
+                       *extra_metrics])
     return KeySet(table, tuple(keys), int(metrics["rows"]), int(metrics["bytes"]), metrics)
 
 

@@ -64,22 +64,40 @@ def null_fraction(df: DataFrame, columns: Sequence[str] | None = None,
             .orderBy("column_name"))
 
 
+def _long(df: DataFrame, cols: Sequence[str], values: dict) -> DataFrame:
+    """Unpivot ``cols`` into rows ``(_i, column_name, <value fields>)``, one per column and row.
+
+    Profiles over many columns aggregate these long rows grouped by column:
+    each group keeps a handful of aggregate buffers, so the aggregation stays
+    inside whole-stage code generation however wide the table is (one wide
+    aggregate with a buffer per column and statistic exceeds the generated-code
+    field limit and falls back to interpreted evaluation). Partial aggregation
+    collapses the long rows to one per column and task before any shuffle.
+    """
+    structs = [F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"),
+                        *[fn(c).alias(name) for name, fn in values.items()])
+               for i, c in enumerate(cols)]
+    return df.select(F.inline(F.array(*structs)))
+
+
 def text_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Summary of text columns: count, mean, stddev, min, max per column.
 
     ``count`` is the non-NULL values; mean and sample standard deviation are
     over the values that read as decimal numerals; min and max compare the text
-    itself (``'100' < '97'``).
+    itself (``'100' < '97'``). Text extremes need string aggregation buffers,
+    which a grouped (unpivoted) aggregation can only run by sorting, so this
+    profile is one global aggregation over the wide rows instead.
     """
     cols = list(columns or df.columns)
+    parsed = df.select(*[F.col(c).cast("string").alias(f"t{i}") for i, c in enumerate(cols)],
+                       *[text_to_double(F.col(c)).alias(f"v{i}") for i, c in enumerate(cols)])
     aggs = []
-    for i, c in enumerate(cols):
-        num = text_to_double(F.col(c))
-        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.avg(num).alias(f"m{i}"),
-                 F.stddev_samp(num).alias(f"s{i}"),
-                 F.min(F.col(c).cast("string")).alias(f"lo{i}"),
-                 F.max(F.col(c).cast("string")).alias(f"hi{i}")]
-    agg = df.agg(*aggs)
+    for i in range(len(cols)):
+        aggs += [F.count(f"t{i}").alias(f"n{i}"), F.avg(f"v{i}").alias(f"m{i}"),
+                 F.stddev_samp(f"v{i}").alias(f"s{i}"), F.min(f"t{i}").alias(f"lo{i}"),
+                 F.max(f"t{i}").alias(f"hi{i}")]
+    agg = parsed.agg(*aggs)
     rows = [[F.lit(c), F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
              F.col(f"hi{i}")] for i, c in enumerate(cols)]
     return _unpivot_one_row(agg, rows, ["column_name", "count", "mean", "stddev", "min", "max"])
@@ -88,16 +106,12 @@ def text_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def numeric_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample stddev, min and max of numeric columns, one row per column."""
     cols = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _present(c, df).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
-                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 F.max(v).alias(f"hi{i}")]
-    agg = df.agg(*aggs)
-    rows = [[F.lit(c), F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
-             F.col(f"hi{i}")] for i, c in enumerate(cols)]
-    return _unpivot_one_row(agg, rows, ["column_name", "count", "mean", "stddev", "min", "max"])
+    long = _long(df, cols, {"v": lambda c: _present(c, df).cast("double")})
+    return (long.groupBy("_i", "column_name")
+            .agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
+                 F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"),
+                 F.max("v").alias("max"))
+            .orderBy("_i").drop("_i"))
 
 
 def quartile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -105,26 +119,24 @@ def quartile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
     Quartiles are exact and linearly interpolated between sorted values at
     position q(n-1) (1, 2, 3, 4 give 1.75, 2.5, 3.25). NULL and NaN are skipped.
-    Exact quartiles hold each group's distinct values in memory; use
+    Exact quartiles hold each column's distinct values in memory; use
     :func:`approx_quantiles` for columns with very many distinct values.
     """
     cols = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _present(c, df).cast("double")
-        aggs += [F.count(v).cast("double").alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
-                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{i}"),
-                 F.max(v).alias(f"hi{i}")]
-    agg = df.agg(*aggs)
-
-    def stat(i: int, s: str) -> Column:
-        return {"count": F.col(f"n{i}"), "mean": F.col(f"m{i}"), "std": F.col(f"s{i}"),
-                "min": F.col(f"lo{i}"), "25%": F.col(f"q{i}")[0], "50%": F.col(f"q{i}")[1],
-                "75%": F.col(f"q{i}")[2], "max": F.col(f"hi{i}")}[s]
-
-    rows = [[F.lit(s)] + [stat(i, s) for i in range(len(cols))] for s in SUMMARY_STATISTICS]
-    return _unpivot_one_row(agg, rows, ["statistic", *cols])
+    long = _long(df, cols, {"v": lambda c: _present(c, df).cast("double")})
+    q = F.percentile("v", F.array(*[F.lit(x) for x in QUARTILES]))
+    stats = (long.groupBy("column_name")
+             .agg(F.count("v").cast("double").alias("count"), F.avg("v").alias("mean"),
+                  F.stddev_samp("v").alias("std"), F.min("v").alias("min"), q.alias("_q"),
+                  F.max("v").alias("max")))
+    exprs = {"count": F.col("count"), "mean": F.col("mean"), "std": F.col("std"),
+             "min": F.col("min"), "25%": F.col("_q")[0], "50%": F.col("_q")[1],
+             "75%": F.col("_q")[2], "max": F.col("max")}
+    cells = stats.select("column_name", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_s"), F.lit(n).alias("statistic"), e.alias("cell"))
+        for i, (n, e) in enumerate(exprs.items())])))
+    wide = cells.groupBy("_s", "statistic").pivot("column_name", cols).agg(F.first("cell"))
+    return wide.orderBy("_s").select("statistic", *[F.col(c).cast("double") for c in cols])
 
 
 def grouped_quartiles(df: DataFrame, group: Sequence[str], value: str,

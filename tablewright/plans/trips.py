@@ -179,33 +179,52 @@ class TripCleaning:
 def prepare_cleaning(entities: DataFrame, kind: str = DEFAULT_KIND,
                      properties: Sequence[str] | None = None,
                      key: Sequence[str] = TRIP_KEY) -> TripCleaning:
-    """Measure the entities of ``kind`` and materialise their repeated trip keys.
-
-    Runs one pass to find the kind's properties (skipped when ``properties`` is
-    given) and one pass that counts keys among the complete rows, observing the
-    raw row count, the present values per property and the complete row count
-    on the way. Returns a :class:`TripCleaning` whose ``cleaned()`` is lazy.
+    """Measure the entities of ``kind`` and materialise their repeated trip keys, in one pass.
+
+    The kind's properties need not be known up front. Every column that is a
+    candidate property is either a property (a value in some row) or empty in
+    every row, so a row is complete -- no property missing -- exactly when its
+    number of missing candidates equals the number of empty candidates. The
+    pass therefore counts rows per (trip key, missing count), keeps the groups
+    seen more than once, and observes the present values per candidate and a
+    histogram of missing counts. Once it finishes, the empty candidates are
+    known and the repeated keys among complete rows are the kept groups with
+    the matching missing count: one scan and one shuffle of key columns only.
+    With ``properties`` given, only those are candidates and none is empty.
     """
-    rows = kind_rows(entities, kind)
-    props = (published_order(list(properties)) if properties is not None
-             else kind_properties(entities, kind))
     key = tuple(key)
-    extra_key = [k for k in key if k not in props]
-    raw = rows.select(ENTITY_ID, *props, *extra_key)
-
-    raw_obs, complete_obs = Observation("raw_entities"), Observation("complete_entities")
-    observed = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"),
-                           *[F.count(F.col(c)).alias(f"p{i}") for i, c in enumerate(props)])
-    complete_observed = drop_null_rows(observed, props).observe(
-        complete_obs, F.count(F.lit(1)).alias("rows"))
-    repeated = repeated_keys(complete_observed.select(*key), key, name="repeated_trip_keys")
-    raw_m, complete_m = raw_obs.get, complete_obs.get
+    given = properties is not None
+    candidates = (published_order(list(properties)) if given
+                  else published_order([c for c in entities.columns if c != ENTITY_ID]))
+    extra_key = [k for k in key if k not in candidates]
+    raw_all = kind_rows(entities, kind).select(ENTITY_ID, *candidates, *extra_key)
+    missing = sum((any_missing(raw_all, [c]).cast("int") for c in candidates), F.lit(0))
+
+    obs = Observation("raw_entities")
+    observed = raw_all.drop(ENTITY_ID).withColumn("_missing", missing).observe(
+        obs, F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.col(c)).alias(f"p{i}") for i, c in enumerate(candidates)],
+        *[F.count_if(F.col("_missing") == F.lit(m)).alias(f"m{m}")
+          for m in range(len(candidates) + 1)])
+    groups = observed.select(*key, "_missing")
+    candidate_keys = repeated_keys(
+        groups, [*key, "_missing"], name="repeated_trip_keys",
+        extra_metrics=[F.coalesce(F.sum(F.when(F.col("_missing") == F.lit(m), F.col("key_count"))),
+                                  F.lit(0)).alias(f"r{m}") for m in range(len(candidates) + 1)])
+    raw_m = obs.get
+    present = {c: int(raw_m[f"p{i}"]) for i, c in enumerate(candidates)}
+    props = list(candidates) if given else [c for c in candidates if present[c] > 0]
+    empty = len(candidates) - len(props)
+    repeated = KeySet(
+        candidate_keys.df.where(F.col("_missing") == empty).drop("_missing"), key,
+        candidate_keys.rows, candidate_keys.size_bytes,
+        {**candidate_keys.metrics, "repeated_rows": int(candidate_keys.metrics[f"r{empty}"])})
+    raw = raw_all.select(ENTITY_ID, *props, *[k for k in key if k not in props])
     return TripCleaning(
         kind=kind, key=key, properties=props, raw=raw,
         complete=drop_null_rows(raw, props), repeated=repeated,
-        raw_rows=int(raw_m["rows"]),
-        present={c: int(raw_m[f"p{i}"]) for i, c in enumerate(props)},
-        complete_rows=int(complete_m["rows"]))
+        raw_rows=int(raw_m["rows"]), present={c: present[c] for c in props},
+        complete_rows=int(raw_m[f"m{empty}"]))
 
 
 def clean_trips(entities: DataFrame, target: str, kind: str = DEFAULT_KIND,
