@@ -111,9 +111,15 @@ def run_trip_cleaning(spark: SparkSession, source: str, schema: StructType, targ
             merged = fresh
         rebuilt = f"{checkpoint}/staging/buckets/batch={batch_id}"
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(rebuilt)
-        (session.read.parquet(rebuilt).select(*props, BUCKET).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged_rows = session.read.schema(merged.schema).parquet(rebuilt).select(*props, BUCKET)
+        (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(target))
+        # A dynamic overwrite leaves alone the buckets it writes no row to, so a
+        # bucket whose every row was withdrawn is replaced by an empty folder.
+        filled = {r[0] for r in staged_rows.select(BUCKET).distinct().collect()}
+        for b in sorted(set(touched) - filled):
+            (session.createDataFrame([], staged_rows.drop(BUCKET).schema)
+             .write.mode("overwrite").parquet(f"{target}/{BUCKET}={b}"))
 
     clean_query = (per_key.writeStream.outputMode("update").foreachBatch(merge)
                    .option("checkpointLocation", f"{checkpoint}/cleaned")
