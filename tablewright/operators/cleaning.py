@@ -99,14 +99,29 @@ def with_repeat_counts(df: DataFrame, keys: Sequence[str], repeated: KeySet,
 
 def later_occurrences(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                       repeated: KeySet | None = None, occurrence: str = "occurrence") -> DataFrame:
-    """Second and later rows of each key, numbered in ``order_by`` order.
-
-    Only rows whose key is repeated are numbered, so the window shuffles the
-    repeated share of the data, not all of it; keys that occur once never
-    leave their task.
+    """Second and later rows of each key, numbered in ``order_by`` order (1 is the first).
+
+    Only rows whose key is repeated are numbered; keys that occur once never
+    leave their task. The numbering is spread so that no key, however many
+    rows it holds, lands in one task: the candidate rows are range-partitioned
+    on (key, order) -- a hot key spans several contiguous ranges -- and written
+    to the shared checkpoint folder, so every later step sees the same ranges.
+    Rows are numbered within each (range, key); the rows of the same key in
+    earlier ranges give the offset, from a running sum over one small row per
+    (range, key).
     """
     ks = repeated if repeated is not None else repeated_keys(df, keys)
-    cand = (df.alias("rows").join(ks.side().alias("rep"), _match("rows", "rep", keys, True), "left_semi"))
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (cand.withColumn(occurrence, F.row_number().over(w))
-            .where(F.col(occurrence) > 1))
+    cand = df.alias("rows").join(ks.side().alias("rep"), _match("rows", "rep", keys, True),
+                                 "left_semi")
+    spread, _ = materialize(
+        cand.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id()),
+        "occurrence_ranges")
+    local = spread.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_range", *keys).orderBy(*order_by)))
+    sizes = spread.groupBy("_range", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    cond = _match("l", "o", keys, True) & (F.col("l._range") == F.col("o._range"))
+    numbered = (local.alias("l").join(offsets.alias("o"), cond, "inner")
+                .select("l.*", (F.col("o._before") + F.col("l._local")).alias(occurrence)))
+    return numbered.where(F.col(occurrence) > 1).drop("_range", "_local")

@@ -60,3 +60,17 @@ def test_later_occurrences_number_by_order_column(spark):
     df = spark.createDataFrame(rows, "id int, k string")
     got = sorted((r.id, r.occurrence) for r in later_occurrences(df, ["k"], ["id"]).collect())
     assert got == [(2, 2), (5, 2), (9, 3)]
+
+
+def test_later_occurrences_with_a_hot_key_match_brute_force(spark):
+    rng = random.Random(1)
+    ids = rng.sample(range(100000), 6000)
+    rows = [(i, "hot" if rng.random() < 0.4 else rng.choice(["a", "b", None, f"u{i}"])) for i in ids]
+    df = spark.createDataFrame(rows, "id int, k string")
+    got = sorted((r.id, r.occurrence) for r in later_occurrences(df, ["k"], ["id"]).collect())
+    by_key: dict = {}
+    for i, k in rows:
+        by_key.setdefault(k, []).append(i)
+    expected = sorted((i, n + 1) for members in by_key.values()
+                      for n, i in enumerate(sorted(members)) if n >= 1)
+    assert got == expected
