@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tablewright.sources.tables import materialize
+
 CELL_FIELDS = ("row_var", "col_var", "c", "xbar", "ybar", "m2x", "m2y", "cxy",
                "lo_x", "hi_x", "lo_y", "hi_y", "diag")
 
@@ -61,11 +63,15 @@ def _cell(row_var: Column, col_var: Column, c: Column, xbar: Column, ybar: Colum
 def combine_cells(cells: DataFrame) -> DataFrame:
     """Pool per-key cell statistics into ``(row_var, col_var, pairs, correlation)``.
 
-    The first pass computes each cell's pooled means and ranges (one row per
-    cell, so its size is bounded by the number of cells and it is broadcast);
-    the second sums the squared and cross deviations from those means.
+    The per-key cell rows (one per key and cell, so they grow with the number
+    of keys, not rows) are written once to the shared checkpoint folder; both
+    passes read them there instead of recomputing the scans and the per-key
+    join. The first pass computes each cell's pooled means and ranges (one row
+    per cell, so its size is bounded by the number of cells and it is
+    broadcast); the second sums the squared and cross deviations from those
+    means.
     """
-    live = cells.where(F.col("c") > 0)
+    live, _ = materialize(cells.where(F.col("c") > 0), "correlation_cells")
     cw = F.col("c").cast("double")
     firsts = (live.groupBy("row_var", "col_var")
               .agg(F.sum("c").alias("pairs"),
