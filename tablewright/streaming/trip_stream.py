@@ -7,21 +7,21 @@ job restarts where it left off: no file is read twice and none is skipped.
 Cleaning as a stream. The batch rule -- drop every row whose trip key occurs
 more than once among the complete rows -- means a row published earlier must
 be withdrawn when a later row repeats its key. The job keeps, per trip key, the
-number of complete rows seen and one row, in Spark's state store (an update
--mode streaming aggregation). After each micro-batch the changed keys are
-merged into the published table: it is stored in hash buckets of the key, and
-only the buckets a batch touches are rewritten, each from the old bucket minus
-the changed keys plus the changed keys seen exactly once. Re-running a batch
-after a failure gives the same buckets, so the merge is idempotent. Rows with a
-missing property go to a quarantine folder through an exactly-once file sink.
-For very large state, run with the RocksDB state store provider.
+number of complete rows seen and one row in Spark's state store (an
+update-mode streaming aggregation). Each micro-batch appends its changed keys
+to the published table's change folder, one folder per batch: a key seen once
+so far with its row, a key seen more often with its count. The table is the
+rows recorded once minus the keys recorded more often, so publishing a batch
+writes only what the batch changed and never rewrites earlier data; a batch
+replayed after a failure overwrites its own folder with the same rows. Rows
+with a missing property go to a quarantine folder through an exactly-once
+file sink. For very large state, run with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +31,8 @@ from tablewright.plans.trips import DEFAULT_KIND, PUBLISHED_ORDER, TRIP_KEY
 from tablewright.session import scratch_path
 from tablewright.sources.files import read_files
 
-BUCKET = "key_bucket"
+KEY_COUNT = "key_count"
+CHANGES = "changes"
 
 
 def _stream(spark: SparkSession, source: str, schema: StructType,
@@ -62,20 +63,15 @@ def run_trip_counts(spark: SparkSession, source: str, schema: StructType, target
     query.awaitTermination()
 
 
-def _bucket(key: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-
-
 def run_trip_cleaning(spark: SparkSession, source: str, schema: StructType, target: str,
                       checkpoint: str, quarantine: str, kind: str = DEFAULT_KIND,
                       properties: Sequence[str] = PUBLISHED_ORDER,
-                      key: Sequence[str] = TRIP_KEY, buckets: int = 64,
+                      key: Sequence[str] = TRIP_KEY,
                       max_files_per_trigger: int | None = None) -> None:
     """Keep ``target`` equal to the batch cleaning of every entity of ``kind`` that has landed.
 
     Processes what has landed, then stops; run it again (on a schedule or after
-    a stop) to continue. ``target`` is Parquet partitioned by a hash bucket of
-    the key; read it with :func:`read_cleaned`.
+    a stop) to continue. Read the published table with :func:`read_cleaned`.
     """
     props, key = list(properties), list(key)
     rows = _stream(spark, source, schema, max_files_per_trigger).where(F.col("kind") == F.lit(kind))
@@ -88,40 +84,16 @@ def run_trip_cleaning(spark: SparkSession, source: str, schema: StructType, targ
 
     complete = rows.where(~any_missing(rows, props))
     per_key = (complete.groupBy(*key)
-               .agg(F.count(F.lit(1)).alias("key_count"),
+               .agg(F.count(F.lit(1)).alias(KEY_COUNT),
                     F.first(F.struct(*[F.col(c) for c in props])).alias("row")))
 
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        session = changes.sparkSession
-        changes = changes.withColumn(BUCKET, _bucket(key, buckets))
-        staged = f"{checkpoint}/staging/changes/batch={batch_id}"
-        changes.write.mode("overwrite").parquet(staged)
-        changed = session.read.parquet(staged)
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        fresh = (changed.where(F.col("key_count") == 1)
-                 .select(*[F.col(f"row.{c}").alias(c) for c in props], BUCKET))
-        try:  # the target does not exist before the first published batch
-            current = (session.read.parquet(target).where(F.col(BUCKET).isin(touched))
-                       .select(*props, BUCKET))
-            kept = current.join(changed.select(*key), key, "left_anti")
-            merged = kept.unionByName(fresh)
-        except AnalysisException:
-            merged = fresh
-        rebuilt = f"{checkpoint}/staging/buckets/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(rebuilt)
-        staged_rows = session.read.schema(merged.schema).parquet(rebuilt).select(*props, BUCKET)
-        (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(target))
-        # A dynamic overwrite leaves alone the buckets it writes no row to, so a
-        # bucket whose every row was withdrawn is replaced by an empty folder.
-        filled = {r[0] for r in staged_rows.select(BUCKET).distinct().collect()}
-        for b in sorted(set(touched) - filled):
-            (session.createDataFrame([], staged_rows.drop(BUCKET).schema)
-             .write.mode("overwrite").parquet(f"{target}/{BUCKET}={b}"))
-
-    clean_query = (per_key.writeStream.outputMode("update").foreachBatch(merge)
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        once = F.col(KEY_COUNT) == 1
+        out = changes.select(*[F.col(k).alias(f"_key_{k}") for k in key], KEY_COUNT,
+                             *[F.when(once, F.col(f"row.{c}")).alias(c) for c in props])
+        out.write.mode("overwrite").parquet(f"{target}/{CHANGES}/batch={batch_id}")
+
+    clean_query = (per_key.writeStream.outputMode("update").foreachBatch(publish)
                    .option("checkpointLocation", f"{checkpoint}/cleaned")
                    .trigger(availableNow=True).start())
     clean_query.awaitTermination()
@@ -129,9 +101,20 @@ def run_trip_cleaning(spark: SparkSession, source: str, schema: StructType, targ
 
 
 def read_cleaned(spark: SparkSession, target: str,
-                 properties: Sequence[str] = PUBLISHED_ORDER) -> DataFrame:
-    """The cleaned table published by :func:`run_trip_cleaning`, without its bucket column."""
-    return read_files(spark, target, "parquet").select(*properties)
+                 properties: Sequence[str] = PUBLISHED_ORDER,
+                 key: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """The cleaned table published by :func:`run_trip_cleaning`.
+
+    Rows recorded with a key count of one, minus every key later recorded with
+    a higher count. The withdrawn keys are read from files, so the planner
+    broadcasts them when their file size is under the broadcast limit and
+    shuffles both sides otherwise.
+    """
+    changes = read_files(spark, f"{target}/{CHANGES}", "parquet")
+    keys = [f"_key_{k}" for k in key]
+    withdrawn = changes.where(F.col(KEY_COUNT) > 1).select(*keys)
+    accepted = changes.where(F.col(KEY_COUNT) == 1)
+    return accepted.join(withdrawn, keys, "left_anti").select(*properties)
 
 
 # ---------------------------------------------------------------- queries over a table folder
