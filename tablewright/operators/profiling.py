@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tablewright.functions.numbers import text_to_double
+from tablewright.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -118,25 +120,31 @@ def quartile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """count, mean, std, min, 25%, 50%, 75%, max of each column, one row per statistic.
 
     Quartiles are exact and linearly interpolated between sorted values at
-    position q(n-1) (1, 2, 3, 4 give 1.75, 2.5, 3.25). NULL and NaN are skipped.
-    Exact quartiles hold each column's distinct values in memory; use
-    :func:`approx_quantiles` for columns with very many distinct values.
+    position q(n-1) (1, 2, 3, 4 give 1.75, 2.5, 3.25), located by a distributed
+    ranking (see :mod:`tablewright.operators.quantiles`), so no task ever holds
+    a column's values. NULL and NaN are skipped.
     """
     cols = list(columns or df.columns)
     long = _long(df, cols, {"v": lambda c: _present(c, df).cast("double")})
-    q = F.percentile("v", F.array(*[F.lit(x) for x in QUARTILES]))
-    stats = (long.groupBy("column_name")
+    stats = {r["column_name"]: r for r in
+             long.groupBy("column_name")
              .agg(F.count("v").cast("double").alias("count"), F.avg("v").alias("mean"),
-                  F.stddev_samp("v").alias("std"), F.min("v").alias("min"), q.alias("_q"),
-                  F.max("v").alias("max")))
-    exprs = {"count": F.col("count"), "mean": F.col("mean"), "std": F.col("std"),
-             "min": F.col("min"), "25%": F.col("_q")[0], "50%": F.col("_q")[1],
-             "75%": F.col("_q")[2], "max": F.col("max")}
-    cells = stats.select("column_name", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_s"), F.lit(n).alias("statistic"), e.alias("cell"))
-        for i, (n, e) in enumerate(exprs.items())])))
-    wide = cells.groupBy("_s", "statistic").pivot("column_name", cols).agg(F.first("cell"))
-    return wide.orderBy("_s").select("statistic", *[F.col(c).cast("double") for c in cols])
+                  F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                  F.max("v").alias("max")).collect()}
+    quartiles = {c: exact_quantiles(df, c, QUARTILES) for c in cols}
+
+    def cell(c: str, statistic: str):
+        if statistic in ("25%", "50%", "75%"):
+            return quartiles[c][QUARTILES[("25%", "50%", "75%").index(statistic)]]
+        row = stats.get(c)
+        if row is None:
+            return 0.0 if statistic == "count" else None
+        return row[statistic]
+
+    schema = StructType([StructField("statistic", StringType(), False)]
+                        + [StructField(c, DoubleType(), True) for c in cols])
+    rows = [(s, *[cell(c, s) for c in cols]) for s in SUMMARY_STATISTICS]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def grouped_quartiles(df: DataFrame, group: Sequence[str], value: str,
