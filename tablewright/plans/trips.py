@@ -20,18 +20,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tablewright.functions.dates import text_to_timestamp
 from tablewright.functions.numbers import text_to_double, text_to_int
 from tablewright.operators.cleaning import (
+    KEY_COUNT,
     any_missing,
     drop_null_rows,
     drop_repeated_keys,
     later_occurrences,
-    repeated_keys,
     with_repeat_counts,
 )
 from tablewright.operators.profiling import (
@@ -47,7 +47,7 @@ from tablewright.operators.ranking import preview
 from tablewright.session import scratch_path
 from tablewright.sources.entities import entity_properties
 from tablewright.sources.files import read_files, read_table, write_files
-from tablewright.sources.tables import KeySet
+from tablewright.sources.tables import KeySet, materialize
 
 TRIP_TABLE = "trip_entities"
 DEFAULT_KIND = "YellowTripdata2019"
@@ -176,21 +176,38 @@ class TripCleaning:
         return spark.createDataFrame(rows, schema)
 
 
+MASK_BITS = 62
+
+
+def _missing_masks(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Bit masks (62 columns per long) with a bit set for each missing column of the row."""
+    masks = []
+    for j in range(0, len(columns), MASK_BITS):
+        bits = [F.when(any_missing(df, [c]), F.lit(1 << b)).otherwise(F.lit(0))
+                for b, c in enumerate(columns[j:j + MASK_BITS])]
+        masks.append(sum(bits[1:], bits[0]).cast("long").alias(f"_mask{j // MASK_BITS}"))
+    return masks
+
+
 def prepare_cleaning(entities: DataFrame, kind: str = DEFAULT_KIND,
                      properties: Sequence[str] | None = None,
                      key: Sequence[str] = TRIP_KEY) -> TripCleaning:
     """Measure the entities of ``kind`` and materialise their repeated trip keys, in one pass.
 
-    The kind's properties need not be known up front. Every column that is a
-    candidate property is either a property (a value in some row) or empty in
-    every row, so a row is complete -- no property missing -- exactly when its
-    number of missing candidates equals the number of empty candidates. The
-    pass therefore counts rows per (trip key, missing count), keeps the groups
-    seen more than once, and observes the present values per candidate and a
-    histogram of missing counts. Once it finishes, the empty candidates are
-    known and the repeated keys among complete rows are the kept groups with
-    the matching missing count: one scan and one shuffle of key columns only.
-    With ``properties`` given, only those are candidates and none is empty.
+    The kind's properties need not be known up front. Every candidate column is
+    either a property (a value in some row) or empty in every row, so a row is
+    complete -- no property missing -- exactly when its number of missing
+    candidates equals the number of empty candidates. The pass counts rows per
+    (trip key, mask of missing candidates) with a partial aggregation, which
+    shuffles only key columns and masks; after the shuffle it sums, over those
+    groups, the rows, the present values per candidate and a histogram of
+    missing counts, and it writes the groups seen more than once. Once it
+    finishes, the empty candidates are known, and the repeated keys among
+    complete rows are the written groups with the matching missing count.
+
+    The sums are observed after the shuffle, in the tasks that write, which
+    Spark counts once each even when an executor is lost and earlier stages
+    re-run. With ``properties`` given, only those are candidates.
     """
     key = tuple(key)
     given = properties is not None
@@ -198,27 +215,38 @@ def prepare_cleaning(entities: DataFrame, kind: str = DEFAULT_KIND,
                   else published_order([c for c in entities.columns if c != ENTITY_ID]))
     extra_key = [k for k in key if k not in candidates]
     raw_all = kind_rows(entities, kind).select(ENTITY_ID, *candidates, *extra_key)
-    missing = sum((any_missing(raw_all, [c]).cast("int") for c in candidates), F.lit(0))
+    masks = _missing_masks(raw_all, candidates)
+    mask_names = [f"_mask{j}" for j in range(len(masks))]
+
+    groups = (raw_all.select(*key, *masks).groupBy(*key, *mask_names)
+              .agg(F.count(F.lit(1)).alias(KEY_COUNT)))
+    missing = sum((F.bit_count(F.col(m)) for m in mask_names[1:]), F.bit_count(F.col(mask_names[0])))
+    groups = groups.withColumn("_missing", missing.cast("int"))
+
+    def bit_clear(i: int) -> Column:
+        word, bit = divmod(i, MASK_BITS)
+        return (F.col(mask_names[word]).bitwiseAND(F.lit(1 << bit))) == 0
 
+    count = F.col(KEY_COUNT)
+    zero = F.lit(0)
     obs = Observation("raw_entities")
-    observed = raw_all.drop(ENTITY_ID).withColumn("_missing", missing).observe(
-        obs, F.count(F.lit(1)).alias("rows"),
-        *[F.count(F.col(c)).alias(f"p{i}") for i, c in enumerate(candidates)],
-        *[F.count_if(F.col("_missing") == F.lit(m)).alias(f"m{m}")
+    observed = groups.observe(
+        obs, F.coalesce(F.sum(count), zero).alias("rows"),
+        *[F.coalesce(F.sum(F.when(bit_clear(i), count)), zero).alias(f"p{i}")
+          for i in range(len(candidates))],
+        *[F.coalesce(F.sum(F.when(F.col("_missing") == m, count)), zero).alias(f"m{m}")
           for m in range(len(candidates) + 1)])
-    groups = observed.select(*key, "_missing")
-    candidate_keys = repeated_keys(
-        groups, [*key, "_missing"], name="repeated_trip_keys",
-        extra_metrics=[F.coalesce(F.sum(F.when(F.col("_missing") == F.lit(m), F.col("key_count"))),
-                                  F.lit(0)).alias(f"r{m}") for m in range(len(candidates) + 1)])
+    table, metrics = materialize(
+        observed.where(count > 1).drop(*mask_names), "repeated_trip_keys",
+        extra_metrics=[F.coalesce(F.sum(F.when(F.col("_missing") == m, count)), zero).alias(f"r{m}")
+                       for m in range(len(candidates) + 1)])
     raw_m = obs.get
     present = {c: int(raw_m[f"p{i}"]) for i, c in enumerate(candidates)}
     props = list(candidates) if given else [c for c in candidates if present[c] > 0]
     empty = len(candidates) - len(props)
-    repeated = KeySet(
-        candidate_keys.df.where(F.col("_missing") == empty).drop("_missing"), key,
-        candidate_keys.rows, candidate_keys.size_bytes,
-        {**candidate_keys.metrics, "repeated_rows": int(candidate_keys.metrics[f"r{empty}"])})
+    repeated = KeySet(table.where(F.col("_missing") == empty).drop("_missing"), key,
+                      int(metrics["rows"]), int(metrics["bytes"]),
+                      {**metrics, "repeated_rows": int(metrics[f"r{empty}"])})
     raw = raw_all.select(ENTITY_ID, *props, *[k for k in key if k not in props])
     return TripCleaning(
         kind=kind, key=key, properties=props, raw=raw,

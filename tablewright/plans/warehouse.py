@@ -16,8 +16,11 @@ files whose ``indicator_code`` ranges do not overlap, and Parquet min/max
 statistics skip files on a code filter. Without a layout the de-duplication is
 a plain hash aggregation with partial (map-side) de-duplication.
 
-Counts are observed after the range exchange, where each row passes exactly
-once (the range sampler runs the stages below the exchange a second time).
+Counts are observed after the last exchange, in the tasks that write: each
+row passes there exactly once (the range sampler runs the stages below the
+exchange a second time), and Spark counts those tasks once even when a lost
+executor makes earlier stages run again. Without a layout, the rows read are
+the sum of the copies counted per distinct row.
 """
 
 from __future__ import annotations
@@ -111,7 +114,12 @@ def prepare_load(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, dict[str, O
         laid = counted(df.repartitionByRange(*order, *rest), "read")
         distinct = counted(laid.dropDuplicates(), "distinct").sortWithinPartitions(*order)
     else:
-        distinct = counted(counted(df, "read").dropDuplicates(), "distinct")
+        cols = df.columns
+        copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        read = obs["read"]
+        distinct = (copies.observe(read, F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"))
+                    .drop("_copies"))
+        distinct = counted(distinct, "distinct")
     kept = drop_null_rows(distinct, spec.required) if spec.required else distinct
     return counted(kept, "loaded"), obs
 
