@@ -8,6 +8,7 @@ driver except where a report is explicitly built from observed metrics.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from tablewright.functions.numbers import text_to_double
-from tablewright.operators.quantiles import exact_quantiles
+from tablewright.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -149,16 +150,25 @@ def quartile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 def grouped_quartiles(df: DataFrame, group: Sequence[str], value: str,
                       count_name: str = "value_count") -> DataFrame:
-    """Per group: count, mean, std, min, q25, q50, q75, max of ``value`` (NULL/NaN skipped)."""
+    """Per group: count, mean, std, min, q25, q50, q75, max of ``value`` (NULL/NaN skipped).
+
+    Quartiles are exact and located by a distributed ranking
+    (:func:`tablewright.operators.quantiles.grouped_exact_quantiles`); a group
+    without present values has NULL statistics and ``count`` 0.
+    """
     v = _present(value, df).cast("double")
-    q = F.percentile(v, F.array(*[F.lit(x) for x in QUARTILES]))
-    return (df.groupBy(*group)
-            .agg(F.count(v).alias(count_name), F.avg(v).alias("mean"),
-                 F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("_q"),
-                 F.max(v).alias("max"))
-            .select(*group, count_name, "mean", "std", "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                    F.col("_q")[2].alias("q75"), "max"))
+    stats = (df.groupBy(*group)
+             .agg(F.count(v).alias(count_name), F.avg(v).alias("mean"),
+                  F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
+    qs = grouped_exact_quantiles(df, group, value, QUARTILES)
+    wide = (qs.groupBy(*group).pivot("quantile", [float(q) for q in QUARTILES])
+            .agg(F.first("value")))
+    names = {float(q): n for q, n in zip(QUARTILES, ("q25", "q50", "q75"))}
+    wide = wide.select(*group, *[F.col(f"`{q}`").alias(n) for q, n in names.items()])
+    cond = [F.col(f"s.{g}").eqNullSafe(F.col(f"w.{g}")) for g in group]
+    joined = stats.alias("s").join(wide.alias("w"), reduce(lambda a, b: a & b, cond), "left")
+    return joined.select(*[F.col(f"s.{g}").alias(g) for g in group], count_name, "mean", "std",
+                         "min", "q25", "q50", "q75", "max")
 
 
 def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float] = QUARTILES,

@@ -83,3 +83,68 @@ def exact_quantile_frame(df: DataFrame, value: str, quantiles: Sequence[float])
     schema = StructType([StructField("quantile", DoubleType(), False),
                          StructField("value", DoubleType(), True)])
     return df.sparkSession.createDataFrame([(float(q), got[q]) for q in quantiles], schema)
+
+
+def grouped_exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
+                            quantiles: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per group, fully in Spark.
+
+    Returns ``(<group>, quantile, value)`` for every group with at least one
+    present value. Values are counted per (group, value), range-partitioned on
+    (group, value) -- a large group spans several ranges -- and written once.
+    Each (range, group) slice gets its starting rank within the group from a
+    running sum over the slices (one small row each); the wanted ranks of a
+    group are matched to the slice holding them, and only those slices are
+    scanned with a running count. No group's values are gathered in one task.
+    """
+    spark = df.sparkSession
+    group = list(group)
+    v = _present(df, value)
+    counts = (df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranged, _ = materialize(
+        counts.repartitionByRange(*group, "_v").withColumn("_range", F.spark_partition_id()),
+        "grouped_quantile_ranges")
+
+    slices = ranged.groupBy(*group, "_range").agg(F.sum("_c").alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    slices = (slices.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .withColumn("_total", F.sum("_n").over(whole)))
+
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    totals = slices.select(*group, "_total").distinct()
+    wanted = (totals.select(*group, "_total", F.explode(qs).alias("quantile"))
+              .withColumn("_pos", F.col("quantile") * (F.col("_total") - 1))
+              .select(*group, "quantile", "_pos",
+                      F.explode(F.array(F.floor("_pos"), F.ceil("_pos"))).alias("_rank"))
+              .distinct())
+    def same(left: str, right: str, cols: Sequence[str]):
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+        return cond
+
+    located = (wanted.alias("w").join(slices.alias("s"), same("w", "s", group), "inner")
+               .where((F.col("w._rank") >= F.col("s._start"))
+                      & (F.col("w._rank") < F.col("s._start") + F.col("s._n")))
+               .select(*[F.col(f"w.{g}").alias(g) for g in group], "w.quantile", "w._pos",
+                       "w._rank", "s._range", (F.col("w._rank") - F.col("s._start")).alias("_local")))
+
+    run = Window.partitionBy("_range", *group).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    needed = located.select("_range", *group).distinct()
+    cum = (ranged.alias("r").join(needed.alias("n"), same("r", "n", ["_range", *group]), "left_semi")
+           .withColumn("_end", F.sum("_c").over(run)))
+    at = (located.alias("l").join(cum.alias("c"), same("l", "c", ["_range", *group]), "inner")
+          .where((F.col("l._local") >= F.col("c._end") - F.col("c._c"))
+                 & (F.col("l._local") < F.col("c._end")))
+          .select(*[F.col(f"l.{g}").alias(g) for g in group], "l.quantile", "l._pos", "l._rank",
+                  "c._v"))
+    lo = F.min_by("_v", "_rank")
+    hi = F.max_by("_v", "_rank")
+    return (at.groupBy(*group, "quantile")
+            .agg(F.first("_pos").alias("_pos"), F.min("_rank").alias("_lo"), lo.alias("_xlo"),
+                 hi.alias("_xhi"))
+            .select(*group, "quantile",
+                    (F.col("_xlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_xhi") - F.col("_xlo")))
+                    .alias("value")))
