@@ -14,6 +14,7 @@ example ``local[8]``); on a cluster leave it to spark-submit.
 from __future__ import annotations
 
 import argparse
+import logging
 import os
 
 from tablewright.plans import indicators, salary, text, trips, warehouse
@@ -99,6 +100,8 @@ def main(argv: list[str] | None = None) -> None:
     p.set_defaults(run=_word_count)
 
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = build_session(master=args.master)
     try:
         args.run(spark, args)

@@ -8,12 +8,16 @@ the shuffle.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.profiling import schema_report
 from tablewright.sources.files import read_table
 
+log = logging.getLogger(__name__)
+
 PEOPLE_TABLE = "people"
 
 # People above a salary threshold, selected with SQL over a registered view.
@@ -68,8 +72,10 @@ def salary_total(people: DataFrame) -> DataFrame:
 
 
 def salary_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean salary and head count per country."""
-    return mean_salary_by_country(read_people(spark, folder))
+    """Mean salary and head count per country, after reporting the input schema."""
+    people = read_people(spark, folder)
+    log.info("people schema: %s", people.schema.simpleString())
+    return mean_salary_by_country(people)
 
 
 def high_earners(spark: SparkSession, folder: str, threshold: float = 1000) -> DataFrame:

@@ -17,6 +17,7 @@ counts of every step are observed during those same passes, not recounted.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -49,6 +50,8 @@ from tablewright.sources.entities import entity_properties
 from tablewright.sources.files import read_files, read_table, write_files
 from tablewright.sources.tables import KeySet, materialize
 
+log = logging.getLogger(__name__)
+
 TRIP_TABLE = "trip_entities"
 DEFAULT_KIND = "YellowTripdata2019"
 ENTITY_ID = "entity_id"
@@ -265,10 +268,16 @@ def clean_trips(entities: DataFrame, target: str, kind: str = DEFAULT_KIND,
     rerun after a stop leaves exactly one copy of the cleaned rows.
     """
     prep = prepare_cleaning(entities, kind, properties)
+    for c in sorted(prep.properties):
+        share = (prep.raw_rows - prep.present[c]) / prep.raw_rows if prep.raw_rows else None
+        log.info("missing share of %s: %s", c, share)
+    log.info("%s rows of kind %s; %s after dropping incomplete rows", prep.raw_rows, kind,
+             prep.complete_rows)
     obs = Observation("published_trips")
     out = prep.cleaned().observe(obs, F.count(F.lit(1)).alias("rows"))
     write_files(out, target, fmt, mode="overwrite")
     prep.written["rows"] = int(obs.get["rows"])
+    log.info("%s rows after dropping repeated trip keys, written to %s", prep.written["rows"], target)
     if rejects_target:
         write_files(prep.rejects(), rejects_target, fmt, mode="overwrite")
     return prep

@@ -25,6 +25,7 @@ the sum of the copies counted per distinct row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -39,6 +40,8 @@ from tablewright.operators.profiling import schema_report
 from tablewright.sources.files import read_csv, write_files
 from tablewright.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 FACT_TABLE = "health_indicators"
 # Column types of the indicator fact extract.
 FACT_SCHEMA = ("country_name STRING, country_code STRING, indicator_name STRING, "
@@ -139,6 +142,8 @@ def load_table(spark: SparkSession, source: str, spec: TableSpec, location: str,
     write_table(rows, location, table=table, mode=mode, partition_by=spec.partition_by)
     audit = LoadAudit(spec.name, int(obs["read"].get["rows"]), int(obs["distinct"].get["rows"]),
                       int(obs["loaded"].get["rows"]))
+    log.info("%s: %s rows read, %s after removing repeats, %s loaded into %s", spec.name,
+             audit.rows_read, audit.rows_distinct, audit.rows_loaded, location)
     if quarantine and spec.required:
         dropped = (read_extract(spark, source, spec)
                    .where(F.greatest(*[F.col(c).isNull() for c in spec.required], F.lit(False)))
@@ -172,7 +177,9 @@ def load_tables(spark: SparkSession, sources: Mapping[str, str], locations: Mapp
 
 def extract_schema_report(spark: SparkSession, source: str) -> DataFrame:
     """Column positions, names and inferred SQL types of a header CSV extract."""
-    return schema_report(spark, read_csv(spark, source, infer_schema=True))
+    extract = read_csv(spark, source, infer_schema=True)
+    log.info("schema of %s: %s", source, extract.schema.simpleString())
+    return schema_report(spark, extract)
 
 
 def read_loaded(spark: SparkSession, location: str, spec: TableSpec = FACT_SPEC) -> DataFrame:
