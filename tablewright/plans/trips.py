@@ -403,7 +403,8 @@ def repeated_trip_key_occurrences(spark: SparkSession, folder: str,
     """Second and later entities of each trip key among the raw entities, by entity id."""
     raw = kind_rows(read_trips(spark, folder), kind).select(ENTITY_ID, *TRIP_KEY)
     later = later_occurrences(raw, TRIP_KEY, [ENTITY_ID])
-    return later.select(ENTITY_ID, *TRIP_KEY, F.col("occurrence").cast("int"))
+    return (later.select(ENTITY_ID, *TRIP_KEY, F.col("occurrence").cast("int"))
+            .orderBy(ENTITY_ID))
 
 
 def trip_entities_by_kind(spark: SparkSession, folder: str) -> DataFrame:

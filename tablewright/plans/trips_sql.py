@@ -105,6 +105,7 @@ SELECT entity_id, {KEY}, CAST(occurrence AS INTEGER) AS occurrence FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY {KEY} ORDER BY entity_id) AS occurrence
   FROM trip_entities WHERE kind = 'YellowTripdata2019'
 ) WHERE occurrence >= 2
+ORDER BY entity_id
 """
 
 TRIP_ENTITIES_BY_KIND = f"""

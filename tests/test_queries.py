@@ -38,7 +38,7 @@ ORDERED = {"trips_by_passenger_count", "trip_clean_and_summarise", "average_age_
            "female_average_age", "oldest_countries", "youngest_countries",
            "oldest_countries_summary", "infant_mortality_summary", "indicator_correlation_matrix",
            "trip_null_fraction", "first_pregnancy_age", "first_marriage_age", "infant_mortality",
-           "trip_distance_quartiles"}
+           "trip_distance_quartiles", "repeated_trip_key_occurrences"}
 
 
 def test_every_case_found():
