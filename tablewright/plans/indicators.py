@@ -24,7 +24,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import exact_round, to_exact_decimal
+from tablewright.functions.numbers import exact_round
+from tablewright.operators.aggregates import weighted_sum
 from tablewright.operators.correlation import join_correlation, labelled_correlation_matrix
 from tablewright.operators.profiling import approx_quantiles, grouped_quartiles, quartile_summary
 from tablewright.operators.ranking import bottom_k, top_k
@@ -79,9 +80,7 @@ def band_start(code: Column | str) -> Column:
 def _avg_age(start: Column, value: Column) -> Column:
     """Σ (start + 2.5) * value / 100, exact in decimals, rounded to 2 places."""
     midpoint = start.cast("decimal(4,1)") + F.lit(BAND_MIDPOINT_OFFSET)
-    share = to_exact_decimal(value, scale=8, precision=18)
-    total = F.sum(midpoint * share)
-    return F.round(total * F.lit(Decimal("0.01")), 2).cast("double")
+    return weighted_sum(midpoint, value, divisor=100, places=2)
 
 
 def _age_bands(ind: DataFrame, sexes: Sequence[str], year: int | None) -> DataFrame:
