@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.profiling import schema_report
 from tablewright.sources.files import read_table
+from tablewright.sources.tables import sql_over_view
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,8 @@ def salary_over(people: DataFrame, threshold: float = 1000, view: str = "people"
 
     NULL salaries fail the test; NaN compares above every number, as in Spark SQL.
     """
-    people.createOrReplaceTempView(view)
-    return people.sparkSession.sql(HIGH_EARNERS_SQL.format(view=view),
-                                   args={"threshold": float(threshold)})
+    return sql_over_view(people, view, HIGH_EARNERS_SQL.format(view=view),
+                         threshold=float(threshold))
 
 
 def salary_totals_by_title(people: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tablewright.sources.tables import (
     KeySet,
     broadcast_limit,
     materialize,
+    sql_over_view,
     write_table,
 )
 
@@ -23,6 +24,7 @@ __all__ = [
     "read_entity_dump",
     "read_files",
     "read_table",
+    "sql_over_view",
     "write_files",
     "write_table",
 ]

@@ -111,3 +111,13 @@ def write_table(df: DataFrame, location: str, *, table: str | None = None,
         writer.saveAsTable(table)
     else:
         writer.save()
+
+
+def sql_over_view(df: DataFrame, view: str, query: str, **args) -> DataFrame:
+    """Register ``df`` as the temporary view ``view`` and run ``query`` over it.
+
+    Named parameters (``:name`` markers in the query) are bound from ``args``,
+    so values never need to be formatted into the SQL text.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query, args=args or None)
