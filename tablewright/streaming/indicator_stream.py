@@ -19,7 +19,7 @@ from tablewright.plans.warehouse import FACT_SPEC, TableSpec, read_loaded
 
 
 def run_incremental_load(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                         spec: TableSpec = FACT_SPEC, max_files_per_trigger: int | None = 1) -> None:
+                         spec: TableSpec = FACT_SPEC, max_files_per_trigger: int | None = None) -> None:
     """Append every new distinct row of the extracts in ``landing`` to ``target``; stop when caught up."""
     reader = (spark.readStream.schema(spec.schema).option("header", "true")
               .options(**{k: str(v) for k, v in dict(spec.csv_options).items()}))

@@ -92,7 +92,7 @@ def test_incremental_fact_load_collapses_repeats_across_files(spark):
         with open(os.path.join(landing.replace("file:", ""), name), "w") as f:
             f.write(header + body)
         if i == 1:
-            run_incremental_load(spark, landing, target, target + "_ck")
+            run_incremental_load(spark, landing, target, target + "_ck", max_files_per_trigger=1)
     run_incremental_load(spark, landing, target, target + "_ck")
     rows = read_fact_table(spark, target)
     assert rows.count() == 3
