@@ -7,20 +7,20 @@ CSV once, keeps one copy of rows identical in every column, drops rows missing
 a required column, adds derived columns and writes the table -- one Spark job,
 with the row counts after each step observed on the way.
 
-Layout. The fact table is partitioned by ``dateYear`` and clustered by
-``indicator_code``. The rows are range-partitioned on (partition columns,
-clustering columns, every other column): that one shuffle both co-locates
-identical rows for the de-duplication and gives each task a contiguous,
-sorted slice of one partition value, so a large year is spread over several
-files whose ``indicator_code`` ranges do not overlap, and Parquet min/max
-statistics skip files on a code filter. Without a layout the de-duplication is
-a plain hash aggregation with partial (map-side) de-duplication.
+Layout. Identical rows are collapsed first by a hash aggregation whose
+partial (map-side) step merges copies inside each task, so even a group of
+copies holding a third of the rows never reaches one task. The fact table is
+then partitioned by ``dateYear`` and clustered by ``indicator_code``: the
+distinct rows are range-partitioned on (partition columns, clustering
+columns, every other column) and sorted within each task, so a large year is
+spread over several files whose ``indicator_code`` ranges do not overlap, and
+Parquet min/max statistics skip files on a code filter.
 
 Counts are observed after the last exchange, in the tasks that write: each
 row passes there exactly once (the range sampler runs the stages below the
 exchange a second time), and Spark counts those tasks once even when a lost
-executor makes earlier stages run again. Without a layout, the rows read are
-the sum of the copies counted per distinct row.
+executor makes earlier stages run again. The rows read are the sum of the
+copies counted per distinct row.
 """
 
 from __future__ import annotations
@@ -107,24 +107,16 @@ def prepare_load(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, dict[str, O
     obs = {k: Observation(f"{spec.name}_{k}") for k in ("read", "distinct", "loaded")}
     if spec.date_from_year:
         df = df.withColumn("dateYear", year_to_date(spec.date_from_year))
+    cols = df.columns
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     order = [*spec.partition_by, *spec.cluster_by]
-
-    def counted(frame: DataFrame, step: str) -> DataFrame:
-        return frame.observe(obs[step], F.count(F.lit(1)).alias("rows"))
-
     if order:
-        rest = [c for c in df.columns if c not in order]
-        laid = counted(df.repartitionByRange(*order, *rest), "read")
-        distinct = counted(laid.dropDuplicates(), "distinct").sortWithinPartitions(*order)
-    else:
-        cols = df.columns
-        copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        read = obs["read"]
-        distinct = (copies.observe(read, F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"))
-                    .drop("_copies"))
-        distinct = counted(distinct, "distinct")
-    kept = drop_null_rows(distinct, spec.required) if spec.required else distinct
-    return counted(kept, "loaded"), obs
+        rest = [c for c in cols if c not in order]
+        distinct = distinct.repartitionByRange(*order, *rest).sortWithinPartitions(*order)
+    counted = distinct.observe(obs["read"], F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"))
+    counted = counted.observe(obs["distinct"], F.count(F.lit(1)).alias("rows")).drop("_copies")
+    kept = drop_null_rows(counted, spec.required) if spec.required else counted
+    return kept.observe(obs["loaded"], F.count(F.lit(1)).alias("rows")), obs
 
 
 def load_table(spark: SparkSession, source: str, spec: TableSpec, location: str, *,
