@@ -83,7 +83,7 @@ def materialize(df: DataFrame, name: str, extra_metrics: Sequence[F.Column] = ()
                           F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"),
                           *extra_metrics)
     observed.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), dict(obs.get)
+    return spark.read.schema(df.schema).parquet(path), dict(obs.get)
 
 
 def write_table(df: DataFrame, location: str, *, table: str | None = None,

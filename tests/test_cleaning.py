@@ -74,3 +74,11 @@ def test_later_occurrences_with_a_hot_key_match_brute_force(spark):
     expected = sorted((i, n + 1) for members in by_key.values()
                       for n, i in enumerate(sorted(members)) if n >= 1)
     assert got == expected
+
+
+def test_nothing_repeated_and_no_rows(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, k string")
+    assert drop_repeated_keys(df, ["k"]).count() == 2
+    assert later_occurrences(df, ["k"], ["id"]).count() == 0
+    empty = spark.createDataFrame([], "id int, k string")
+    assert drop_repeated_keys(empty, ["k"]).count() == 0
