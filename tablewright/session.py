@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Scratch folders named by this process, the only ones it may remove.
+_named: set[str] = set()
 
 
 def build_session(app_name: str = "tablewright", master: str | None = None,
@@ -64,7 +66,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/tablewright/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/tablewright/{name}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named in this process, once nothing reads it any more."""
+    if path not in _named:
+        raise ValueError(f"{path} was not made by this run")
+    _named.discard(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def unique_name(prefix: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tablewright.session import scratch_path
+from tablewright.session import remove_scratch, scratch_path
 
 
 def broadcast_limit(spark) -> int:
@@ -86,6 +86,31 @@ def materialize(df: DataFrame, name: str, extra_metrics: Sequence[F.Column] = ()
     return spark.read.schema(df.schema).parquet(path), dict(obs.get)
 
 
+class ScratchTables:
+    """Intermediate tables of one job, in the shared checkpoint folder.
+
+    ``write`` cuts the lineage, so a lost executor never makes Spark start from the source again;
+    ``drop`` removes a table as soon as no later step reads it.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        path = scratch_path(self.spark, name)
+        df.write.partitionBy(*partition_by).parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((out, path))
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table, path in self._tables:
+            if any(table is gone for gone in tables):
+                remove_scratch(self.spark, path)
+        self._tables = [x for x in self._tables if not any(x[0] is gone for gone in tables)]
+
+
 def write_table(df: DataFrame, location: str, *, table: str | None = None,
                 mode: str = "errorifexists", fmt: str = "parquet",
                 partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
