@@ -52,7 +52,7 @@ def components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
     """
     a, b = links.columns
     state = links.select(F.greatest(a, b).cast("long").alias("node"), F.least(a, b).cast("long").alias("low"))
-    state = scratch.write(state.mapInArrow(_forest, "node long, low long"), "links")
+    state = scratch.write(state.mapInArrow(_forest, "node long, low long").distinct(), "links")
     mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
     seen = mark(state)
     while seen[0]:

@@ -22,8 +22,8 @@ from tablewright.llm.shared_shingles import shared_shingles
 from tablewright.sources.files import read_table
 from tablewright.sources.tables import ScratchTables
 
-#: Turns in which a text meets its neighbours only, each with the lists in another order.
-NEIGHBOUR_TURNS = 2
+#: Neighbours that a text meets in every n-gram's list, in each turn before the last.
+NEIGHBOURS = (1, 8)
 #: Parts of the suffix whose sizes bound the overlap of two sets.
 SUFFIX_PARTS = 8
 
@@ -56,10 +56,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _neighbours(postings: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each text with the one before it in an n-gram's list; ``turn`` sets the order of the lists."""
-    order = Window.partitionBy("gram").orderBy("n" if turn == 0 else F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+    """Each text with the few before it in an n-gram's list.
+
+    The first turn orders lists by set size. Later ones order each list in its own random way, so that a
+    text of a large group meets other members of it in every list.
+    """
+    order = Window.partitionBy("gram").orderBy("n" if turn == 0 else F.xxhash64("doc_id", "gram", F.lit(turn)), "doc_id")
     row = F.struct("doc_id", "n", "k", "pos", "parts")
-    both = postings.select(row.alias("l"), F.lag(row).over(order).alias("r")).where("r is not null")
+    before = F.collect_list(row).over(order.rowsBetween(-NEIGHBOURS[turn], -1))
+    both = postings.select(row.alias("l"), before.alias("before")).select("l", F.explode("before").alias("r"))
     return both.where(_can_reach(percent)).select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
 
 
@@ -91,7 +96,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     postings = scratch.write(_postings(sets, percent), "postings")
 
     links = None
-    for turn in range(NEIGHBOUR_TURNS):
+    for turn in range(len(NEIGHBOURS)):
         found = _verified(_neighbours(postings, turn, percent), sets, percent)
         links = found if links is None else links.unionAll(found)
     classes = components(links, scratch)
