@@ -36,6 +36,8 @@ PIECE_CHARS = 1 << 21
 _NONE = np.iinfo(np.int64).max
 #: Non-characters that mark a word without a space before it, and a special token.
 _BARE, _SPECIAL = "﷐", "﷑"
+#: Signs that follow a word and are tokens of their own.
+_STOPS = frozenset(",.;:!?")
 
 
 def byte_letters() -> list[str]:
@@ -220,33 +222,44 @@ class TextCodec:
         new, self._words.new = self._words.new, []
         if not new:
             return
-        pieces, counts, odd = [], np.zeros(len(new), np.int64), np.zeros(len(new), bool)
+        pieces, counts, odd, special = [], [], np.zeros(len(new), bool), []
+        space = " " * self.spaced
         for k, word in enumerate(new):
-            if word[:1] == _SPECIAL:
-                found = [word]
+            if word.isalpha():
+                found = (space + word,)
+            elif word[-1:] in _STOPS and word[:-1].isalpha():
+                found = (space + word[:-1], word[-1])
+            elif word[:1] == _SPECIAL:
+                special.append(len(pieces))
+                found = (word,)
             elif word[:1] == _BARE:
                 found = self._split.findall(word[1:])
                 odd[k] = self.spaced and len(word) > 1 and word[-1].isspace() and not word[1:].isspace()
-            elif self.spaced:
-                odd[k] = not word or word[0].isspace() or word[-1].isspace()
-                found = self._split.findall(" " + word)
             else:
-                found = self._split.findall(word)
-            counts[k] = len(found)
+                found = self._split.findall(space + word)
+                odd[k] = self.spaced and (not word or word[0].isspace() or word[-1].isspace())
             pieces += found
-        data = [p.encode("utf-8", "replace") for p in pieces]
-        sizes = np.array([len(d) for d in data], np.int64)
-        long = (sizes > 2 * self.merges.lookahead) | np.array([p[:1] == _SPECIAL for p in pieces], bool)
-        short = np.frombuffer(b"".join(d for d, x in zip(data, long, strict=True) if not x), np.uint8)
+            counts.append(len(found))
+        data = np.frombuffer("\0".join([*pieces, ""]).encode("utf-8", "replace"), np.uint8)
+        ends = np.flatnonzero(data == 0)
+        if len(ends) == len(pieces):
+            sizes = np.diff(ends, prepend=-1) - 1
+            data = data[data != 0]
+        else:
+            encoded = [p.encode("utf-8", "replace") for p in pieces]
+            sizes, data = np.array([len(x) for x in encoded], np.int64), np.frombuffer(b"".join(encoded), np.uint8)
+        long = sizes > 2 * self.merges.lookahead
+        long[special] = True
+        short = data[np.repeat(~long, sizes)] if long.any() else data
         symbols, ends = self.merges.inner[short], np.cumsum(sizes[~long]) - 1
         symbols[ends] = self.merges.final[short[ends]]
-        lengths = np.zeros(len(data), np.int64)
+        lengths = np.zeros(len(pieces), np.int64)
         ids, lengths[~long] = self.merges.merge(symbols, sizes[~long])
         if long.any():
             starts = np.cumsum(lengths) - lengths
             rows = [ids[s:s + n] for s, n in zip(starts, lengths, strict=True)]
             for k in np.flatnonzero(long):
-                rows[k] = np.array([self._special[pieces[k][1:]]]) if pieces[k][:1] == _SPECIAL else self._stream(data[k])
+                rows[k] = np.array([self._special[pieces[k][1:]]]) if pieces[k][:1] == _SPECIAL else self._stream(pieces[k].encode("utf-8", "replace"))
                 lengths[k] = len(rows[k])
             ids = np.concatenate(rows)
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
