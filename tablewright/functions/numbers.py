@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits with an optional point, at least one digit.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # An integer numeral: optional sign and digits only ('1.0' is not one).
-INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
+INTEGER_NUMERAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,8 +50,12 @@ def exact_round(c: Column | str, places: int, offset: float | int = 0, scale: in
 
     The value is first taken to ``scale`` decimals as an exact decimal, so the
     result does not depend on binary floating point ties (1.005 rounds to 1.01).
+    A value too large for such a decimal has no digits left to round and stays
+    a double; only NULL and NaN give NULL.
     """
+    value = _col(c).cast("double")
     d = to_exact_decimal(c, scale)
     if offset:
         d = d + F.lit(Decimal(str(offset)))
-    return F.round(d, places).cast("double")
+    large = F.when(~F.isnan(value), value + F.lit(float(offset)))
+    return F.coalesce(F.round(d, places).cast("double"), large)

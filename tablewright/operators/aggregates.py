@@ -62,15 +62,20 @@ def weighted_sum(weight: Column, value: Column, divisor: int | Decimal = 100,
                  places: int | None = None, scale: int = 8) -> Column:
     """Aggregate ``Σ weight * value / divisor`` in exact decimals, optionally rounded.
 
-    ``value`` is taken to ``scale`` decimals (NaN and infinities become NULL and
-    are skipped); the sum is exact, so rounding halves away from zero does not
-    depend on the order in which the values were added. The divisor is a
+    NULL and NaN values are skipped. ``value`` is taken to ``scale`` decimals and
+    the sum is exact, so rounding halves away from zero does not depend on the
+    order in which the values were added. A group with a value too large for
+    such a decimal is summed in doubles instead. The divisor is a
     constant, not the sum of the weights; the division is exact when its
     reciprocal is a short decimal (10, 100, 1000, ...).
     """
     share = to_exact_decimal(value, scale=scale, precision=18)
     total = F.sum(weight * share) * F.lit(Decimal(1) / Decimal(divisor))
-    return (F.round(total, places) if places is not None else total).cast("double")
+    exact = (F.round(total, places) if places is not None else total).cast("double")
+    number = value.cast("double")
+    present = number.isNotNull() & ~F.isnan(number)
+    plain = F.sum(F.when(present, weight.cast("double") * number)) / F.lit(float(divisor))
+    return F.when(F.count_if(present & share.isNull()) > 0, plain).otherwise(exact)
 
 
 def group_weighted_sum(df: DataFrame, keys: Sequence[str], value: str, weight: Column,

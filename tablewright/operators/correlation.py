@@ -82,7 +82,7 @@ def combine_cells(cells: DataFrame) -> DataFrame:
                    F.max(F.col("diag").cast("int")).alias("is_diag")))
     dx = F.col("xbar") - F.col("gx")
     dy = F.col("ybar") - F.col("gy")
-    sums = (live.join(F.broadcast(firsts), ["row_var", "col_var"])
+    sums = (live.join(firsts, ["row_var", "col_var"])
             .groupBy("row_var", "col_var", "pairs", "glo_x", "ghi_x", "glo_y", "ghi_y", "is_diag")
             .agg(F.sum(F.col("m2x") + cw * dx * dx).alias("sxx"),
                  F.sum(F.col("m2y") + cw * dy * dy).alias("syy"),
@@ -159,8 +159,7 @@ def labelled_correlation_matrix(df: DataFrame, key: Sequence[str], label: str, v
                               StructField("_ib", LongType(), False)])
     grid = spark.createDataFrame(
         [(x, y, i, k) for i, x in enumerate(labels) for k, y in enumerate(labels)], grid_schema)
-    out = grid.join(F.broadcast(res.withColumnRenamed("row_var", "code_a")
-                                .withColumnRenamed("col_var", "code_b")),
+    out = grid.join(res.withColumnRenamed("row_var", "code_a").withColumnRenamed("col_var", "code_b"),
                     ["code_a", "code_b"], "left")
     return (out.orderBy("_ia", "_ib")
             .select("code_a", "code_b", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),

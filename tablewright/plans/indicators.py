@@ -361,3 +361,28 @@ def repeated_indicator_rows(spark: SparkSession, folder: str) -> DataFrame:
 def indicators_missing_code(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct indicator rows without an indicator code."""
     return missing_code_rows(read_indicators(spark, folder))
+
+
+def coverage_by_country(ind: DataFrame, codes: Sequence[str] = CORRELATED_CODES, after_year: int = 2000) -> DataFrame:
+    """In how many of the years after ``after_year`` each country reports each indicator, and their share.
+
+    Every country of the table has a row for every code, also where it never reports it. The share is
+    NULL if the table has no such year. NULL and NaN values are not reports.
+    """
+    later = F.when(F.col("year") > after_year, F.col("year"))
+    years = ind.select(later.alias("year")).distinct().agg(F.count("year").alias("_years"))
+    wanted = F.explode(F.array(*map(F.lit, codes))).alias("indicator_code")
+    every = ind.select("country_name").distinct().select("country_name", wanted)
+    reported = (ind.where(F.col("indicator_code").isin(*codes) & (F.col("year") > after_year)
+                          & F.col("value").isNotNull() & ~F.isnan("value"))
+                .select("country_name", "indicator_code", "year").distinct()
+                .groupBy("country_name", "indicator_code").agg(F.count(F.lit(1)).alias("_reported")))
+    n = F.coalesce("_reported", F.lit(0))
+    # One row with the number of years beside each country and code.
+    return (every.join(reported, ["country_name", "indicator_code"], "left").join(years, F.lit(True))
+            .select("country_name", "indicator_code", n.alias("reported_years"), F.try_divide(n, "_years").alias("coverage")))
+
+
+def indicator_coverage_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """How fully each country reports the analysed indicators."""
+    return coverage_by_country(read_indicators(spark, folder))

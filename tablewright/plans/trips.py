@@ -44,11 +44,12 @@ from tablewright.operators.profiling import (
     schema_report,
     text_describe,
 )
+from tablewright.operators.quantiles import grouped_exact_quantiles
 from tablewright.operators.ranking import preview
 from tablewright.session import scratch_path
 from tablewright.sources.entities import entity_properties
 from tablewright.sources.files import read_files, read_table, write_files
-from tablewright.sources.tables import KeySet, materialize
+from tablewright.sources.tables import KeySet, ScratchTables, materialize
 
 log = logging.getLogger(__name__)
 
@@ -246,6 +247,8 @@ def prepare_cleaning(entities: DataFrame, kind: str = DEFAULT_KIND,
     raw_m = obs.get
     present = {c: int(raw_m[f"p{i}"]) for i, c in enumerate(candidates)}
     props = list(candidates) if given else [c for c in candidates if present[c] > 0]
+    # A kind without rows has the published columns and no rows.
+    props = props or [c for c in PUBLISHED_ORDER if c in candidates]
     empty = len(candidates) - len(props)
     repeated = KeySet(table.where(F.col("_missing") == empty).drop("_missing"), key,
                       int(metrics["rows"]), int(metrics["bytes"]),
@@ -346,7 +349,11 @@ def run_trip_job(entities: DataFrame, target: str, kind: str = DEFAULT_KIND,
     spark = entities.sparkSession
     cleaning = clean_trips(entities, target, kind, fmt=fmt)
     written = read_files(spark, target, fmt)
-    return TripJob(cleaning, target, summarise_trips(written))
+    job = TripJob(cleaning, target, summarise_trips(written))
+    for name in ("describe", "mean_distance", "preview", "by_passenger_count"):
+        for row in getattr(job.summary, name).collect():
+            log.info("%s: %s", name, row.asDict())
+    return job
 
 
 # ---------------------------------------------------------------- queries over a table folder
@@ -526,3 +533,29 @@ def clean_trips_to_json(spark: SparkSession, folder: str) -> DataFrame:
     prep = clean_trips(read_trips(spark, folder), target, fmt="json")
     schema = StructType([StructField(c, StringType(), True) for c in prep.properties])
     return read_files(spark, target, "json", schema=schema)
+
+
+def fare_outliers(trips: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Trips whose fare per mile lies more than ``factor`` quartile ranges outside their pickup zone's quartiles.
+
+    Trips whose distance or fare does not read as a number, or whose distance is not above 0, take no part.
+    """
+    priced = (trips.withColumn("_miles", text_to_double("trip_distance")).where(F.col("_miles") > 0)
+              .withColumn("fare_per_mile", text_to_double("fare_amount") / F.col("_miles"))
+              .where(F.col("fare_per_mile").isNotNull())
+              .select(*TRIP_KEY, "trip_distance", "fare_per_mile"))
+    priced = ScratchTables(trips.sparkSession).write(priced, "fares_per_mile")
+    quartiles = grouped_exact_quantiles(priced, ["PULocationID"], "fare_per_mile", (0.25, 0.75))
+    at = lambda q: F.max(F.when(F.col("quantile") == q, F.col("value")))
+    limits = (quartiles.groupBy("PULocationID").agg(at(0.25).alias("_q25"), at(0.75).alias("_q75"))
+              .withColumn("_reach", F.lit(float(factor)) * (F.col("_q75") - F.col("_q25")))
+              .select("PULocationID", (F.col("_q25") - F.col("_reach")).alias("range_low"),
+                      (F.col("_q75") + F.col("_reach")).alias("range_high")))
+    return (priced.join(limits, "PULocationID")
+            .where((F.col("fare_per_mile") < F.col("range_low")) | (F.col("fare_per_mile") > F.col("range_high")))
+            .select(*TRIP_KEY, "trip_distance", "fare_per_mile", "range_low", "range_high"))
+
+
+def trip_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare outliers among the cleaned trips."""
+    return fare_outliers(_cleaned(spark, folder))

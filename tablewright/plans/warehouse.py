@@ -157,6 +157,7 @@ def load_tables(spark: SparkSession, sources: Mapping[str, str], locations: Mapp
             return load_table(spark, sources[name], specs[name], locations[name],
                               table=(tables or {}).get(name), mode=mode)
         except Exception as exc:  # a failed table is reported, not raised
+            log.exception("loading %s failed", name)
             return LoadAudit(name, error=f"{type(exc).__name__}: {exc}")
 
     names = list(sources)

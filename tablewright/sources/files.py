@@ -11,8 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+#: Stands for quoted empty text while a CSV file is read, to tell it from NULL.
+EMPTY_TEXT = "\ufdd0"
 FORMATS = ("parquet", "orc", "json", "csv", "text")
 
 
@@ -39,7 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """Read CSV with a header line.
 
     With ``schema`` the file is read once; without it Spark infers the types in
-    an extra pass over the data. ``multiLine`` and ``escape`` pass through for
+    an extra pass over the data. Quoted empty text stays empty text; only an
+    empty field without quotes is NULL. ``multiLine`` and ``escape`` pass through for
     quoted fields that hold line breaks or doubled quotes (note that a
     multi-line file cannot be split across tasks).
     """
@@ -48,7 +52,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", str(infer_schema).lower())
-    return reader.options(**{k: str(v) for k, v in options.items()}).csv(path)
+    reader = reader.option("emptyValue", EMPTY_TEXT)
+    df = reader.options(**{k: str(v) for k, v in options.items()}).csv(path)
+    return df.select(*[F.when(F.col(f"`{f.name}`") != EMPTY_TEXT, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`").isNotNull(), "").alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write header CSV files that :func:`read_csv` gives back unchanged, outer spaces and empty text included."""
+    (df.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
