@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.boosted_trees import BoostedTrees, fit
-from tablewright.llm.labelled import fold, labelled_sample
+from tablewright.llm.boosted_trees import BoostedTrees
+from tablewright.llm.labelled import fit_on, fold, labelled_sample
 from tablewright.sources.files import read_table
 
 #: Characters whose share of the text is a feature, by group.
@@ -50,9 +50,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: F.Column) -> BoostedT
         for batch in batches:
             yield pa.record_batch({"doc_id": batch.column(0), "x": pa.array(list(text_statistics(batch.column(1).to_pylist())), pa.list_(pa.float64())), "label": batch.column(2)})
 
-    rows = labelled_sample(docs, labels, "quality", learn).mapInArrow(run, "doc_id long, x array<double>, label int").toArrow().sort_by("doc_id")
-    x = np.array(rows["x"].to_pylist(), np.float64).reshape(rows.num_rows, -1)
-    return fit(x, rows["label"].to_numpy().astype(np.float64))
+    return fit_on(labelled_sample(docs, labels, "quality", learn).mapInArrow(run, "doc_id long, x array<double>, label int"))
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.boosted_trees import BoostedTrees, fit
-from tablewright.llm.labelled import fold, labelled_sample
+from tablewright.llm.boosted_trees import BoostedTrees
+from tablewright.llm.labelled import fit_on, fold, labelled_sample
 from tablewright.sources.files import read_table
 from tablewright.sources.tables import ScratchTables
 
@@ -234,10 +234,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: F.Column) -> Toxicit
             x = [readers[label].features([text])[0] for text, label in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.record_batch({"doc_id": batch.column(0), "x": pa.array(x, pa.list_(pa.float64())), "label": batch.column(2)})
 
-    rows = sample.mapInArrow(run, "doc_id long, x array<double>, label int").toArrow().sort_by("doc_id")
+    trees = fit_on(sample.mapInArrow(run, "doc_id long, x array<double>, label int"), depth=3)
     scratch.drop(sample)
-    x = np.array(rows["x"].to_pylist(), np.float64).reshape(rows.num_rows, -1)
-    return ToxicityModel(plain, evidence, fit(x, rows["label"].to_numpy().astype(np.float64), depth=3))
+    return ToxicityModel(plain, evidence, trees)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
