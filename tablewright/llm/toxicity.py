@@ -151,7 +151,7 @@ class TextEvidence:
         self._weights: list[float] = []
 
     def _look_up(self, words: list[str]) -> np.ndarray:
-        for word in set(words) - self._at.keys():
+        for word in {w for w in words if w not in self._at}:
             self._at[word] = len(self._weights)
             self._weights.append(max(self._evidence.get(t, 0.0) for t in terms(self._plain.plain(word))))
         return np.fromiter(map(self._at.__getitem__, words), np.int64, len(words))
@@ -194,13 +194,14 @@ def _term_counts(rows: DataFrame, plain: Deobfuscator, known: frozenset | None,
             for text in batch.column(0).to_pylist():
                 words = (text or "").lower().split()
                 words = {*words, *("".join(words[a:b]) for a, b in spaced_runs(words))}
-                for word in words - terms_of.keys():
+                for word in [w for w in words if w not in terms_of]:
                     terms_of[word] = [t for t in terms(plain.plain(word)) if known is None or t in known]
                 counts.update(set(chain.from_iterable(map(terms_of.__getitem__, words))))
         yield pa.record_batch({"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
 
     counted = rows.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return {r.term: r.n for r in counted.toLocalIterator()}
+    table = counted.toArrow().sort_by("term")
+    return dict(zip(table["term"].to_pylist(), table["n"].to_pylist(), strict=True))
 
 
 def _odds(t: np.ndarray, c: np.ndarray, toxic: int, clean: int) -> np.ndarray:
