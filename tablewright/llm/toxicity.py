@@ -147,23 +147,20 @@ class TextEvidence:
         self._forget()
 
     def _forget(self) -> None:
-        self._at: dict[str, int] = {}
-        self._weights: list[float] = []
+        self._weights: dict[str, float] = {}
 
     def _look_up(self, words: list[str]) -> np.ndarray:
-        for word in {w for w in words if w not in self._at}:
-            self._at[word] = len(self._weights)
-            self._weights.append(max(self._evidence.get(t, 0.0) for t in terms(self._plain.plain(word))))
-        return np.fromiter(map(self._at.__getitem__, words), np.int64, len(words))
+        for word in {w for w in words if w not in self._weights}:
+            self._weights[word] = max(self._evidence.get(t, 0.0) for t in terms(self._plain.plain(word)))
+        return np.fromiter(map(self._weights.__getitem__, words), np.float64, len(words))
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        if len(self._at) > REMEMBERED_WORDS:
+        if len(self._weights) > REMEMBERED_WORDS:
             self._forget()
         rows = [(t or "").lower().split() for t in texts]
         for words in rows:
             words += ["".join(words[a:b]) for a, b in spaced_runs(words)]
-        at = self._look_up(list(chain.from_iterable(rows)))
-        weights = np.array(self._weights)[at] if len(at) else np.empty(0)
+        weights = self._look_up(list(chain.from_iterable(rows)))
         out, end = np.zeros((len(rows), 7)), 0
         for k, words in enumerate(rows):
             own = weights[end:end + len(words)]
