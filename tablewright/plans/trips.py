@@ -267,8 +267,8 @@ def clean_trips(entities: DataFrame, target: str, kind: str = DEFAULT_KIND,
     """Clean the entities of ``kind`` and publish them to ``target``, replacing earlier output.
 
     Optionally writes the removed rows with their reason to ``rejects_target``.
-    A failed write raises; the earlier output is replaced as a whole, so a
-    rerun after a stop leaves exactly one copy of the cleaned rows.
+    A failed write raises and leaves the earlier output in place; readers
+    (:func:`tablewright.sources.files.read_files`) see one whole run or the other.
     """
     prep = prepare_cleaning(entities, kind, properties)
     for c in sorted(prep.properties):
@@ -278,11 +278,11 @@ def clean_trips(entities: DataFrame, target: str, kind: str = DEFAULT_KIND,
              prep.complete_rows)
     obs = Observation("published_trips")
     out = prep.cleaned().observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_files(out, target, fmt, mode="overwrite")
+    write_files(out, target, fmt)
     prep.written["rows"] = int(obs.get["rows"])
     log.info("%s rows after dropping repeated trip keys, written to %s", prep.written["rows"], target)
     if rejects_target:
-        write_files(prep.rejects(), rejects_target, fmt, mode="overwrite")
+        write_files(prep.rejects(), rejects_target, fmt)
     return prep
 
 

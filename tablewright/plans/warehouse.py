@@ -140,7 +140,7 @@ def load_table(spark: SparkSession, source: str, spec: TableSpec, location: str,
         dropped = (read_extract(spark, source, spec)
                    .where(F.greatest(*[F.col(c).isNull() for c in spec.required], F.lit(False)))
                    .dropDuplicates())
-        write_files(dropped, quarantine, "parquet", mode="overwrite")
+        write_files(dropped, quarantine)
     return audit
 
 

@@ -24,7 +24,7 @@ def build_session(app_name: str = "tablewright", master: str | None = None,
 
     Adaptive execution re-plans joins at run time from measured sizes, merges
     small shuffle partitions and splits skewed ones, which the jobs here rely
-    on for hot keys.
+    on for hot keys. Streaming state lives on disk, not in executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +33,8 @@ def build_session(app_name: str = "tablewright", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

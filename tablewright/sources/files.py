@@ -1,13 +1,14 @@
 """File sources and sinks.
 
-Writes always go straight to their destination through Spark's commit
-protocol: a task lost with its executor is retried, a failed job raises, and
-``overwrite`` replaces the earlier output as a whole, so a rerun after a stop
-leaves no file of the earlier attempt behind.
+An output that is written again goes to a new run folder inside its path, and readers turn to it
+once its write has committed. A failed or stopped run leaves the earlier output as it was. Earlier
+runs stay until their owner deletes them, so a job that still reads one is not disturbed.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql.types import StringType, StructType
 
 #: Stands for quoted empty text while a CSV file is read, to tell it from NULL.
 EMPTY_TEXT = "\ufdd0"
+#: Stand for line feed and carriage return in CSV files, so that a record stays on one line and files can be split.
+BREAK_MARKS = "\ufdd1\ufdd2"
 FORMATS = ("parquet", "orc", "json", "csv", "text")
 
 
@@ -26,20 +29,27 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has committed, in name order."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
 def read_files(spark: SparkSession, path: str, fmt: str = "parquet",
                schema: StructType | str | None = None, **options) -> DataFrame:
-    """Read a folder written by :func:`write_files` (or any folder of that format)."""
+    """Read the last committed output of :func:`write_files` at ``path`` (or any folder of that format)."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
     reader = spark.read.format(fmt).options(**{k: str(v) for k, v in options.items()})
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load((committed(spark, f"{path}/run-*") or [path])[-1])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             header: bool = True, infer_schema: bool = True, **options) -> DataFrame:
-    """Read CSV with a header line.
+             header: bool = True, infer_schema: bool = True, stream: bool = False, **options) -> DataFrame:
+    """Read CSV with a header line, as a table or as a stream of arriving files.
 
     With ``schema`` the file is read once; without it Spark infers the types in
     an extra pass over the data. Quoted empty text stays empty text; only an
@@ -47,32 +57,36 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     quoted fields that hold line breaks or doubled quotes (note that a
     multi-line file cannot be split across tasks).
     """
-    reader = spark.read.option("header", str(header).lower())
+    reader = (spark.readStream if stream else spark.read).option("header", str(header).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", str(infer_schema).lower())
     reader = reader.option("emptyValue", EMPTY_TEXT)
     df = reader.options(**{k: str(v) for k, v in options.items()}).csv(path)
-    return df.select(*[F.when(F.col(f"`{f.name}`") != EMPTY_TEXT, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`").isNotNull(), "").alias(f.name)
-                       if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+    def text(name: str) -> F.Column:
+        value = F.col(f"`{name}`")
+        return F.when(value == EMPTY_TEXT, "").otherwise(F.translate(value, BREAK_MARKS, "\n\r")).alias(name)
+
+    return df.select(*[text(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV files that :func:`read_csv` gives back unchanged, outer spaces and empty text included."""
-    (df.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+    """Write header CSV files that :func:`read_csv` gives back unchanged: outer spaces, empty text and line breaks included."""
+    kept = [F.translate(f"`{f.name}`", "\n\r", BREAK_MARKS).alias(f.name) if isinstance(f.dataType, StringType)
+            else F.col(f"`{f.name}`") for f in df.schema]
+    (df.select(*kept).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
-def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_files(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), **options) -> None:
-    """Write ``df`` to ``path`` in ``fmt``; ``overwrite`` replaces earlier output.
+    """Write ``df`` as the new output at ``path``; :func:`read_files` gives it once the write has committed.
 
-    Failures raise; nothing is reported as written unless the job committed.
+    Failures raise, and the earlier output stays the one that is read.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
-    writer = df.write.format(fmt).mode(mode).options(**{k: str(v) for k, v in options.items()})
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    run = f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).options(**{k: str(v) for k, v in options.items()}).partitionBy(*partition_by).save(run)

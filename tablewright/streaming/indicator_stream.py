@@ -1,43 +1,66 @@
 """Incremental fact loads: indicator CSV extracts loaded as they land.
 
-New files in a landing folder are read with a fixed schema (no inference
-pass), rows identical to any row seen before -- in this file or an earlier
-one -- are dropped by a streaming de-duplication whose state lives in the
-checkpoint, rows without an indicator code are dropped, ``dateYear`` is
-added, and the rows are appended to the fact table partitioned by
-``dateYear`` through the exactly-once file sink. Readers see only committed
-batches, so a stop at any point followed by a restart yields the same table.
+Each micro-batch collapses its own copies (an aggregation, so a large group of identical rows merges
+inside each task before it moves), drops rows without an indicator code and then the rows that an
+earlier batch loaded, reading only the years that the batch has. The table itself is the memory: no
+row is kept in streaming state.
+
+A batch writes a folder of its own. If it is repeated after a stop, it writes that folder again and
+leaves it out when it looks for earlier rows, so the table comes out the same.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import year_to_date
-from tablewright.plans.warehouse import FACT_SPEC, TableSpec, read_loaded
+from tablewright.plans.warehouse import FACT_SPEC, TableSpec
+from tablewright.sources.files import committed, read_csv
+
+
+def _same(left: str, right: str, columns: list[str]) -> F.Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
 
 def run_incremental_load(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          spec: TableSpec = FACT_SPEC, max_files_per_trigger: int | None = None) -> None:
     """Append every new distinct row of the extracts in ``landing`` to ``target``; stop when caught up."""
-    reader = (spark.readStream.schema(spec.schema).option("header", "true")
-              .options(**{k: str(v) for k, v in dict(spec.csv_options).items()}))
+    options = dict(spec.csv_options)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.csv(landing)
+        options["maxFilesPerTrigger"] = max_files_per_trigger
+    rows = read_csv(spark, landing, schema=spec.schema, stream=True, **options)
     for c in spec.required:
         rows = rows.where(F.col(c).isNotNull())
-    rows = rows.dropDuplicates()
     if spec.date_from_year:
         rows = rows.withColumn("dateYear", year_to_date(spec.date_from_year))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if spec.partition_by:
-        writer = writer.partitionBy(*spec.partition_by)
-    writer.start(target).awaitTermination()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates()
+        own = f"batch={batch_id}"
+        earlier = [f for f in committed(spark, f"{target}/batch=*") if not f.endswith(f"/{own}")]
+        if earlier:
+            loaded = _read(spark, target, earlier, spec)
+            if spec.partition_by:
+                parts = [tuple(r) for r in batch.select(*spec.partition_by).distinct().collect()]
+                wanted = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(spec.partition_by, part, strict=True)]) for part in parts]
+                loaded = loaded.where(reduce(lambda a, b: a | b, wanted, F.lit(False)))
+            fresh = fresh.alias("new").join(loaded.alias("old"), _same("new", "old", fresh.columns), "left_anti")
+        fresh.write.mode("overwrite").partitionBy(*spec.partition_by).parquet(f"{target}/{own}")
+
+    (rows.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _read(spark: SparkSession, target: str, batches: list[str], spec: TableSpec) -> DataFrame:
+    schema = spec.schema + ", batch LONG" + (", dateYear DATE" if spec.date_from_year else "")
+    if not batches:
+        return spark.createDataFrame([], schema).drop("batch")
+    return spark.read.schema(schema).option("basePath", target).parquet(*batches).drop("batch")
 
 
 def read_fact_table(spark: SparkSession, target: str, spec: TableSpec = FACT_SPEC) -> DataFrame:
     """The fact table as committed by :func:`run_incremental_load`."""
-    return read_loaded(spark, target, spec)
+    return _read(spark, target, committed(spark, f"{target}/batch=*"), spec)

@@ -6,16 +6,12 @@ job restarts where it left off: no file is read twice and none is skipped.
 
 Cleaning as a stream. The batch rule -- drop every row whose trip key occurs
 more than once among the complete rows -- means a row published earlier must
-be withdrawn when a later row repeats its key. The job keeps, per trip key, the
-number of complete rows seen and one row in Spark's state store (an
-update-mode streaming aggregation). Each micro-batch appends its changed keys
-to the published table's change folder, one folder per batch: a key seen once
-so far with its row, a key seen more often with its count. The table is the
-rows recorded once minus the keys recorded more often, so publishing a batch
-writes only what the batch changed and never rewrites earlier data; a batch
-replayed after a failure overwrites its own folder with the same rows. Rows
-with a missing property go to a quarantine folder through an exactly-once
-file sink. For very large state, run with the RocksDB state store provider.
+be withdrawn when a later row repeats its key. Complete rows are appended to a
+log as they land. Streaming state holds only each trip key and how often it was
+seen; the keys seen more than once are published beside the log, one folder per
+batch. The table is the log without those keys. Rows with a missing property go
+to a quarantine folder. All files are written exactly once: a batch replayed
+after a failure writes the same folder again.
 """
 
 from __future__ import annotations
@@ -24,15 +20,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablewright.operators.cleaning import any_missing
 from tablewright.plans.trips import DEFAULT_KIND, PUBLISHED_ORDER, TRIP_KEY
 from tablewright.session import scratch_path
-from tablewright.sources.files import read_files
+from tablewright.sources.files import read_files, write_files
 
-KEY_COUNT = "key_count"
-CHANGES = "changes"
+#: Folders of the cleaned table: all complete rows, and the keys seen more than once.
+ROWS, REPEATED = "rows", "repeated"
 
 
 def _stream(spark: SparkSession, source: str, schema: StructType,
@@ -56,7 +53,7 @@ def run_trip_counts(spark: SparkSession, source: str, schema: StructType, target
               .agg(F.count(F.lit(1)).alias("trips")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        write_files(batch, target)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -77,44 +74,32 @@ def run_trip_cleaning(spark: SparkSession, source: str, schema: StructType, targ
     rows = _stream(spark, source, schema, max_files_per_trigger).where(F.col("kind") == F.lit(kind))
     rows = rows.select(*props)
 
-    missing = rows.where(any_missing(rows, props))
-    quarantine_query = (missing.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", f"{checkpoint}/quarantine")
-                        .trigger(availableNow=True).start(quarantine))
+    def append(kept: DataFrame, folder: str, name: str) -> StreamingQuery:
+        return (kept.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start(folder))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        repeated = changed.where("count > 1").select(*key)
+        repeated.write.mode("overwrite").parquet(f"{target}/{REPEATED}/batch={batch_id}")
 
     complete = rows.where(~any_missing(rows, props))
-    per_key = (complete.groupBy(*key)
-               .agg(F.count(F.lit(1)).alias(KEY_COUNT),
-                    F.first(F.struct(*[F.col(c) for c in props])).alias("row")))
-
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        once = F.col(KEY_COUNT) == 1
-        out = changes.select(*[F.col(k).alias(f"_key_{k}") for k in key], KEY_COUNT,
-                             *[F.when(once, F.col(f"row.{c}")).alias(c) for c in props])
-        out.write.mode("overwrite").parquet(f"{target}/{CHANGES}/batch={batch_id}")
-
-    clean_query = (per_key.writeStream.outputMode("update").foreachBatch(publish)
-                   .option("checkpointLocation", f"{checkpoint}/cleaned")
-                   .trigger(availableNow=True).start())
-    clean_query.awaitTermination()
-    quarantine_query.awaitTermination()
-
-
-def read_cleaned(spark: SparkSession, target: str,
-                 properties: Sequence[str] = PUBLISHED_ORDER,
-                 key: Sequence[str] = TRIP_KEY) -> DataFrame:
-    """The cleaned table published by :func:`run_trip_cleaning`.
-
-    Rows recorded with a key count of one, minus every key later recorded with
-    a higher count. The withdrawn keys are read from files, so the planner
-    broadcasts them when their file size is under the broadcast limit and
-    shuffles both sides otherwise.
+    queries = [append(rows.where(any_missing(rows, props)), quarantine, "quarantine"),
+               append(complete, f"{target}/{ROWS}", "rows"),
+               complete.groupBy(*key).count().writeStream.outputMode("update").foreachBatch(publish)
+               .option("checkpointLocation", f"{checkpoint}/keys").trigger(availableNow=True).start()]
+    for query in queries:
+        query.awaitTermination()
+
+
+def read_cleaned(spark: SparkSession, target: str, key: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """The cleaned table published by :func:`run_trip_cleaning`: logged rows whose key was seen once.
+
+    Repeated keys are read from files, so the planner broadcasts them when their size is under the
+    broadcast limit and shuffles both sides otherwise.
     """
-    changes = read_files(spark, f"{target}/{CHANGES}", "parquet")
-    keys = [f"_key_{k}" for k in key]
-    withdrawn = changes.where(F.col(KEY_COUNT) > 1).select(*keys)
-    accepted = changes.where(F.col(KEY_COUNT) == 1)
-    return accepted.join(withdrawn, keys, "left_anti").select(*properties)
+    rows = read_files(spark, f"{target}/{ROWS}")
+    repeated = read_files(spark, f"{target}/{REPEATED}", schema=rows.select(*key).schema)
+    return rows.join(repeated, list(key), "left_anti").select(*rows.columns)
 
 
 # ---------------------------------------------------------------- queries over a table folder

@@ -7,7 +7,7 @@ from tablewright.operators.aggregates import weighted_sum
 from tablewright.plans.indicators import coverage_by_country
 from tablewright.plans.trips import PUBLISHED_ORDER, clean_trips, fare_outliers, read_trips
 from tablewright.session import scratch_path
-from tablewright.sources.files import read_csv, write_csv
+from tablewright.sources.files import read_csv, read_files, write_csv
 
 
 def test_large_values_are_summed_not_dropped(spark):
@@ -36,7 +36,7 @@ def test_csv_keeps_outer_spaces_and_empty_text(spark):
 def test_a_kind_without_rows_is_published_without_rows(spark, sf001):
     path = scratch_path(spark, "no-kind")
     clean_trips(read_trips(spark, sf001), path, kind="NoSuchKind")
-    published = spark.read.parquet(path)
+    published = read_files(spark, path)
     assert published.count() == 0 and set(published.columns) <= set(PUBLISHED_ORDER) and published.columns
 
 

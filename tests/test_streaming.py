@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.plans import trips
 from tablewright.plans.warehouse import FACT_SCHEMA
 from tablewright.session import scratch_path
+from tablewright.sources.files import read_files
 from tablewright.streaming.indicator_stream import read_fact_table, run_incremental_load
 from tablewright.streaming.trip_stream import read_cleaned, run_trip_cleaning, run_trip_counts
 
@@ -74,7 +75,7 @@ def test_stream_counts_survive_restarts(spark):
     _land(spark, landing, "b", [_entity(1, "7"), _entity(3, "9", passengers=None)])
     run_trip_counts(spark, source, schema, target, target + "_ck")
     run_trip_counts(spark, source, schema, target, target + "_ck")
-    got = {r.passenger_count: r.trips for r in spark.read.parquet(target).collect()}
+    got = {r.passenger_count: r.trips for r in read_files(spark, target).collect()}
     assert got == {"1": 2, "2": 1, None: 1}
 
 
@@ -100,3 +101,9 @@ def test_incremental_fact_load_collapses_repeats_across_files(spark):
                 .where(F.col("indicator_code").isNotNull()).distinct().count())
     assert expected == 3
     assert {r.indicator_code for r in rows.collect()} == {"C1", "C2", "C3"}
+
+    # As if the job had stopped after writing its last batch but before recording it.
+    commits = os.path.join((target + "_ck").replace("file:", ""), "commits")
+    os.remove(os.path.join(commits, max((n for n in os.listdir(commits) if n.isdigit()), key=int)))
+    run_incremental_load(spark, landing, target, target + "_ck")
+    assert read_fact_table(spark, target).count() == 3

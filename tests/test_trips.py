@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import trips
 from tablewright.session import scratch_path
-from tablewright.sources.files import read_files
+from tablewright.sources.files import read_files, write_files
 
 PROPS = list(trips.PUBLISHED_ORDER)
 
@@ -88,6 +88,14 @@ def test_rerun_after_a_stopped_run_leaves_no_stale_files(spark, entities):
     assert read_files(spark, target).count() == 4
 
 
+def test_failed_rerun_leaves_the_earlier_output(spark):
+    target = scratch_path(spark, "failed_rerun")
+    write_files(spark.range(5), target)
+    with pytest.raises(Exception, match="made to fail"):
+        write_files(spark.range(3).select(F.raise_error(F.lit("made to fail")).alias("id")), target)
+    assert read_files(spark, target).count() == 5
+
+
 def test_typed_trips_never_fail(spark, entities):
     typed = trips.typed_trips(trips.prepare_cleaning(entities).cleaned())
     assert typed.columns[:3] == ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime"]

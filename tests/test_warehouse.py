@@ -19,6 +19,7 @@ from tablewright.plans.warehouse import (
     year_slice,
 )
 from tablewright.session import scratch_path
+from tablewright.sources.files import read_csv, read_files, write_csv
 
 FACT_CSV = """country_name,country_code,indicator_name,indicator_code,value,year
 "Name, Province",AAA,Infant deaths,SP.DYN.IMRT.IN,12.5,2013
@@ -57,7 +58,7 @@ def test_fact_load_counts_steps_and_partitions_by_year(spark):
     assert rows.columns[-1] == "dateYear"
     dates = {r.dateYear for r in rows.collect()}
     assert dates == {datetime.date(2012, 1, 1), datetime.date(2013, 1, 1), None}
-    assert spark.read.parquet(location + "_q").count() == 1
+    assert read_files(spark, location + "_q").count() == 1
     parts = [p for p in os.listdir(location.replace("file:", "")) if p.startswith("dateYear=")]
     assert "dateYear=2013-01-01" in parts
 
@@ -117,3 +118,11 @@ def test_extract_schema_is_inferred(spark):
     source = _write(spark, "fact_csv_schema", FACT_CSV)
     got = [(r.column_name, r.data_type) for r in extract_schema_report(spark, source).collect()]
     assert got[-2:] == [("value", "double"), ("year", "int")]
+
+
+def test_text_comes_back_unchanged_from_a_splittable_extract(spark):
+    rows = [(" outer ", "", "first\nsecond\r\nthird", None), ("a,b", 'say "x"', "back\\slash", "\n")]
+    source = scratch_path(spark, "odd_text_csv")
+    frame = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    write_csv(frame, source)
+    assert sorted(map(tuple, read_csv(spark, source, schema=frame.schema).collect()), key=str) == sorted(rows, key=str)
