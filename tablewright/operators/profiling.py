@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -171,6 +172,23 @@ def grouped_quartiles(df: DataFrame, group: Sequence[str], value: str,
                          "min", "q25", "q50", "q75", "max")
 
 
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: rows, present values, and statistics of numbers or the range of text.
+
+    NULL and NaN are not present. Text is compared by code point. The numbers' statistics are NULL for a
+    text column and the other way round.
+    """
+    def row(position: int, field: StructField) -> Column:
+        v = _present(field.name, df)
+        number, text = (v, F.lit(None)) if isinstance(field.dataType, NumericType) else (F.lit(None), v)
+        number, text = number.cast("double"), text.cast("string")
+        return F.struct(F.lit(position).alias("position"), F.lit(field.name).alias("column_name"), F.count("*").alias("row_count"),
+                        F.count(v).alias("present_count"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("stddev"),
+                        F.min(number).alias("min_number"), F.max(number).alias("max_number"), F.min(text).alias("min_text"), F.max(text).alias("max_text"))
+
+    return df.agg(F.array(*[row(k, f) for k, f in enumerate(df.schema, 1)]).alias("_rows")).select(F.inline("_rows"))
+
+
 def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float] = QUARTILES,
                      group: Sequence[str] = (), accuracy: int = 10000,
                      value_name: str = "approx_value", count_name: str | None = None) -> DataFrame:

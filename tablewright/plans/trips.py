@@ -18,8 +18,9 @@ counts of every step are observed during those same passes, not recounted.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,16 @@ TYPED_ORDER = (
     "ehail_fee", "trip_type", "kind",
 )
 
+# Kinds of trips and the prefix of their pickup and drop-off times.
+TRIP_KINDS = {DEFAULT_KIND: "tpep", "GreenTripdata2019": "lpep"}
+# Columns of the table that holds trips of every kind.
+ALL_KINDS_ORDER = (
+    "kind", "VendorID", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",
+    "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "ehail_fee", "trip_type",
+)
+
 # Typed forms of trip properties; all other properties stay text.
 INTEGER_PROPERTIES = ("VendorID", "RatecodeID", "passenger_count", "PULocationID",
                       "DOLocationID", "payment_type", "trip_type")
@@ -303,6 +314,26 @@ def typed_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*cols)
 
 
+def clean_kinds(entities: DataFrame, target: str, kinds: Mapping[str, str] = TRIP_KINDS) -> None:
+    """Clean each kind on its own and publish all trips to ``target`` as one typed table.
+
+    Keys are compared as text, before typing. A property that a kind does not have is NULL.
+    """
+    parts, counts = [], {}
+    for kind, prefix in kinds.items():
+        names = {f"{prefix}_{event}_datetime": f"{event}_datetime" for event in ("pickup", "dropoff")}
+        key = [c.replace("tpep", prefix) for c in TRIP_KEY]
+        cleaning = prepare_cleaning(entities, kind, key=key)
+        log.info("%s: %s rows, %s complete", kind, cleaning.raw_rows, cleaning.complete_rows)
+        counts[kind] = Observation(f"published_{kind}")
+        rows = typed_trips(cleaning.cleaned()).observe(counts[kind], F.count(F.lit(1)).alias("rows")).withColumnsRenamed(names)
+        parts.append(rows.select(*[c for c in ALL_KINDS_ORDER if c in rows.columns]))
+    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    write_files(everything.select(*ALL_KINDS_ORDER), target)
+    for kind, seen in counts.items():
+        log.info("%s: %s rows after dropping repeated trip keys", kind, seen.get["rows"])
+
+
 def mean_distance(trips: DataFrame) -> DataFrame:
     """``avg_trip_distance`` over the distances that read as numbers."""
     return trips.agg(F.avg(text_to_double("trip_distance")).alias("avg_trip_distance"))
@@ -559,3 +590,10 @@ def fare_outliers(trips: DataFrame, factor: float = 3.0) -> DataFrame:
 def trip_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Fare outliers among the cleaned trips."""
     return fare_outliers(_cleaned(spark, folder))
+
+
+def clean_all_trip_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of every kind, cleaned and typed, in one table."""
+    target = scratch_path(spark, "clean_all_trip_kinds")
+    clean_kinds(read_trips(spark, folder), target)
+    return read_files(spark, target)

@@ -36,7 +36,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablewright.functions.dates import year_to_date
 from tablewright.operators.cleaning import drop_null_rows
-from tablewright.operators.profiling import schema_report
+from tablewright.operators.profiling import column_profile, schema_report
 from tablewright.sources.files import read_csv, write_files
 from tablewright.sources.tables import write_table
 
@@ -121,15 +121,17 @@ def prepare_load(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, dict[str, O
 
 def load_table(spark: SparkSession, source: str, spec: TableSpec, location: str, *,
                table: str | None = None, mode: str = "errorifexists",
-               quarantine: str | None = None) -> LoadAudit:
+               quarantine: str | None = None, profile: str | None = None) -> LoadAudit:
     """Load the CSV extract at ``source`` into the table at ``location``.
 
     ``mode`` ``errorifexists`` fails when the table exists; ``overwrite``
     replaces it as a whole (a daily reload, or a rerun after a stopped run).
     With ``quarantine``, the distinct rows dropped for a missing required column
-    are written there. Raises on failure; nothing is reported as loaded unless
-    the write committed.
+    are written there; with ``profile``, a profile of the extract as it was read is.
+    Raises on failure; nothing is reported as loaded unless the write committed.
     """
+    if profile:
+        write_files(column_profile(read_extract(spark, source, spec)), profile)
     rows, obs = prepare_load(read_extract(spark, source, spec), spec)
     write_table(rows, location, table=table, mode=mode, partition_by=spec.partition_by)
     audit = LoadAudit(spec.name, int(obs["read"].get["rows"]), int(obs["distinct"].get["rows"]),

@@ -104,6 +104,8 @@ def test_incremental_fact_load_collapses_repeats_across_files(spark):
 
     # As if the job had stopped after writing its last batch but before recording it.
     commits = os.path.join((target + "_ck").replace("file:", ""), "commits")
-    os.remove(os.path.join(commits, max((n for n in os.listdir(commits) if n.isdigit()), key=int)))
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
     run_incremental_load(spark, landing, target, target + "_ck")
     assert read_fact_table(spark, target).count() == 3
