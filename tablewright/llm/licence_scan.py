@@ -1,8 +1,8 @@
 """Licences named or quoted in texts, recognised sentence by sentence.
 
-A text is cut into sentences, each known sentence becomes an identifier, and the sequence of
-identifiers is matched against ordered rules. Sentences are compared by their letters and digits, so
-wrapped lines, comment signs, capitals and stray marks make no difference.
+A text is cut into sentences, and the sequence of known sentences is matched against ordered rules.
+The sentences of the rules are cut in the same way. Sentences are compared by their letters and digits,
+so wrapped lines, comment signs, list numbers, capitals and stray marks make no difference.
 """
 
 from __future__ import annotations
@@ -17,44 +17,59 @@ from pyspark.sql import functions as F
 from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS, RULES, SENTENCES
 from tablewright.sources.files import read_table
 
-_END = re.compile(r"[.!?:;][\"')\]]*\s+|\n\s*\n")
+_END = re.compile(r"[.!?:;][\"')\]]*\s+|\n(?:[^\w\n]*\n)+")
 _OTHER = re.compile(r"[\W_]+")
+_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})"
+_ITEM = re.compile(rf"{_NUMBER}(?: |$)")
+_BARE = re.compile(rf"[\W_]*+(?:{_NUMBER}[\W_]*+)?", re.I)
 
 
 def _normal(sentence: str) -> str:
-    return _OTHER.sub(" ", sentence.lower()).strip()
+    words = _OTHER.sub(" ", sentence.lower()).strip()
+    item = _ITEM.match(words)
+    return words[item.end():] if item else words
+
+
+def _cut(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each sentence, without those that are only marks or the number of a list item."""
+    at = 0
+    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
+        if not _BARE.fullmatch(text, at, end):
+            yield at, end
+        at = end
+
+
+def _pieces(text: str) -> tuple[str, ...]:
+    return tuple(_normal(text[a:b]) for a, b in _cut(text))
 
 
 class LicenceScanner:
     """Finds licences by the sentences and rules given."""
 
     def __init__(self):
-        self._known = {_normal(text): name for name, text in SENTENCES.items()}
-        self._rules = {names: licence for licence, names in RULES}
+        self._rules = {tuple(p for name in names for p in _pieces(SENTENCES[name])): licence for licence, names in RULES}
         for licence in CREATIVE_COMMONS:
             for version in CREATIVE_COMMONS_VERSIONS:
                 for phrase in CREATIVE_COMMONS_PHRASES:
-                    name = f"CC-{licence}-{version}"
-                    self._known[_normal(phrase.format(f"{licence} {version}"))] = name
-                    self._rules[(name,)] = name
+                    self._rules[_pieces(phrase.format(f"{licence} {version}"))] = f"CC-{licence}-{version}"
+        self._known = {piece for pieces in self._rules for piece in pieces}
         # A text can only hold a known sentence if it has one of these words.
         self._hints = re.compile("licen[sc]e|rights|permission|redistribution|software|domain", re.I)
         self._longest = max(map(len, self._rules))
 
+    def _name(self, sentence: str) -> str | None:
+        words = _normal(sentence)
+        return words if words in self._known else None
+
     def _sentences(self, text: str) -> Iterator[tuple[int, int, str | None]]:
-        """Start, end and identifier of each sentence; one that is unknown as a whole is read line by line."""
-        at = 0
-        for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
-            if end > at and self._hints.search(text, at, end):
-                name = self._known.get(_normal(text[at:end]))
-                if name or "\n" not in text[at:end]:
-                    yield at, end, name
-                else:
-                    for line in re.finditer(r"[^\n]+", text[at:end]):
-                        yield at + line.start(), at + line.end(), self._known.get(_normal(line[0]))
-            elif text[at:end].strip():
-                yield at, end, None
-            at = end
+        """Start, end and known words of each sentence; one that is unknown as a whole is read line by line."""
+        for at, end in _cut(text):
+            name = self._name(text[at:end]) if self._hints.search(text, at, end) else None
+            if name or "\n" not in text[at:end]:
+                yield at, end, name
+            else:
+                for line in re.finditer(r"[^\n]+", text[at:end]):
+                    yield at + line.start(), at + line.end(), self._name(line[0])
 
     def scan(self, text: str | None) -> list[tuple[str, int, int]]:
         """Licence, start and end of each place, in text order."""

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.boosted_trees import fit
 from tablewright.llm.bpe import TextCodec, encode_texts, word_tokenizer
-from tablewright.llm.licence_scan import scan_licences
+from tablewright.llm.licence_scan import LicenceScanner, scan_licences
 from tablewright.llm.mixing import mix_documents, mix_plan, split_quotas
 from tablewright.llm.ngram_join import near_duplicate_classes
 from tablewright.llm.page_text import main_text, page_blocks
@@ -170,6 +170,58 @@ def test_licences_by_sentence(spark):
     assert found[2] == found[3] == []
 
 
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+
+
+@pytest.mark.parametrize(("licence", "notice"), [("GPL-2.0", GPL_2), ("GPL-3.0", GPL_3), ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3),
+                                                 ("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE)])
+def test_published_notices_are_recognised_whole(licence, notice):
+    commented = "\n".join(f"# {line}".rstrip() for line in f"Copyright 2020 A. Writer\n\n{notice}\n\nimport os".split("\n"))
+    for text in (notice, f"Some words.\n\n{notice} More words.", commented, notice.replace("1. ", "1) ").replace("2. ", "(b) ")):
+        found = LicenceScanner().scan(text)
+        assert [x for x, _, _ in found] == [licence]
+        assert text[found[0][1]:found[0][2]].split()[-1] == notice.split()[-1]
+
+
 def test_page_blocks_leave_furniture_out():
     html = """<header>Top</header><nav>Menu</nav><article><header><h1>Title</h1></header><p>One &amp; <b>two</b><br>three
         <div class="share">Share</div><script>x = "<p>no</p>"</script><p>Four<form>Mail</form></article><footer>End"""
