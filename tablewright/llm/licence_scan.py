@@ -53,8 +53,12 @@ class LicenceScanner:
                 for phrase in CREATIVE_COMMONS_PHRASES:
                     self._rules[_pieces(phrase.format(f"{licence} {version}"))] = f"CC-{licence}-{version}"
         self._known = {piece for pieces in self._rules for piece in pieces}
-        # A text can only hold a known sentence if it has one of these words.
-        self._hints = re.compile("licen[sc]e|rights|permission|redistribution|software|domain", re.I)
+        # A text can only hold a known sentence if it has one of these words: each known sentence has at least one.
+        hints: list[str] = []
+        for piece in sorted(self._known, key=lambda p: (len(p), p)):
+            if not any(h in piece for h in hints):
+                hints.append(max(piece.split(), key=len))
+        self._hints = re.compile("|".join(hints), re.I)
         self._longest = max(map(len, self._rules))
 
     def _name(self, sentence: str) -> str | None:

@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.boosted_trees import fit
 from tablewright.llm.bpe import TextCodec, encode_texts, word_tokenizer
+from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS
 from tablewright.llm.licence_scan import LicenceScanner, scan_licences
 from tablewright.llm.mixing import mix_documents, mix_plan, split_quotas
 from tablewright.llm.ngram_join import near_duplicate_classes
@@ -222,6 +224,13 @@ def test_published_notices_are_recognised_whole(licence, notice):
         assert text[found[0][1]:found[0][2]].split()[-1] == notice.split()[-1]
 
 
+def test_every_creative_commons_phrase_is_recognised_alone():
+    scanner = LicenceScanner()
+    for licence, version, phrase in product(CREATIVE_COMMONS, CREATIVE_COMMONS_VERSIONS, CREATIVE_COMMONS_PHRASES):
+        text = phrase.format(f"{licence} {version}")
+        assert scanner.scan(text) == [(f"CC-{licence}-{version}", 0, len(text))]
+
+
 def test_page_blocks_leave_furniture_out():
     html = """<header>Top</header><nav>Menu</nav><article><header><h1>Title</h1></header><p>One &amp; <b>two</b><br>three
         <div class="share">Share</div><script>x = "<p>no</p>"</script><p>Four<form>Mail</form></article><footer>End"""
