@@ -238,6 +238,12 @@ def test_page_blocks_leave_furniture_out():
     assert page_blocks(None) == page_blocks("") == ([], False)
 
 
+def test_names_that_only_mention_furniture_are_kept():
+    html = """<div class="content has-sidebar"><article><h2 id="search">Search</h2><section id="related-work"><p>Others</section>
+        <div class="no-sidebar">Wide</div><div class="site-footer">F</div><ul class="share-buttons x"><li>S</ul><div class='ad-slot-2'>A</div></article></div>"""
+    assert page_blocks(html) == (["Search", "Others", "Wide"], True)
+
+
 def test_pages_without_article_lose_what_their_site_repeats(spark):
     rng = random.Random(2)
     own = [" ".join(f"u{rng.randrange(10**6)}" for _ in range(12)) for _ in range(6)]
