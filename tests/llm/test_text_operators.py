@@ -244,6 +244,24 @@ def test_names_that_only_mention_furniture_are_kept():
     assert page_blocks(html) == (["Search", "Others", "Wide"], True)
 
 
+@pytest.mark.parametrize(("html", "blocks", "sure"), [
+    ("<article><p class='ad'>Buy<p>Text</article><p>After", ["Text"], True),
+    ("<p class='ad'>Buy<p>Text<div>More</div>", ["Text", "More"], False),
+    ("<ul><li class='ad'>Buy<ul><li>x</ul><li>Text</ul>", ["Text"], False),
+    ("<div><div class='ad'><b>Buy</div>Text</div>", ["Text"], False),
+    ("<section><div class='ad'>Buy</section><p>Text", ["Text"], False),
+    ("<article>One<p><span class='ad'>Buy <span>now</span> or</span> two<button>Go</article>", ["One", "two"], True),
+    ("<form><nav>Menu</nav><p>Name<article>Text</article></form>", ["Text"], True),
+    ("<main><h1>Title</h1><form><article>Text</article></form></main>", ["Text"], True),
+    ("<form><nav>Menu</nav><p>Text of a whole page</form>", ["Text of a whole page"], False),
+    ("<p>A page with some text</p><form>Search</form>", ["A page with some text"], False),
+    ("<div class='widget'><p>Top</p><article>Text of the page</article></div>Foot", ["Text of the page"], True),
+    ("<article>Text</article><aside><article>A longer text on another page</article></aside>", ["Text"], True),
+])
+def test_skipping_ends_with_the_furniture(html, blocks, sure):
+    assert page_blocks(html) == (blocks, sure)
+
+
 def test_pages_without_article_lose_what_their_site_repeats(spark):
     rng = random.Random(2)
     own = [" ".join(f"u{rng.randrange(10**6)}" for _ in range(12)) for _ in range(6)]
