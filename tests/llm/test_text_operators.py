@@ -271,3 +271,14 @@ def test_pages_without_article_lose_what_their_site_repeats(spark):
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(path)
     found = main_text(spark.read.parquet(path)).collect()
     assert sorted(r.text for r in found) == sorted([*own, "", "twice"])
+
+
+def test_repeats_are_counted_over_all_pages_of_a_host(spark):
+    notice = "Tickets for the summer concert are sold at the old mill"
+    own = [" ".join(f"u{k}x{n}" for n in range(9)) for k in range(3000)]
+    # Three pages of one large host have the notice; two pages of another host have it too, which is not enough there.
+    rows = [(k, f"http://h.example/{k}", f"<p>{t}</p>" + f"<p>{notice}</p>" * (k % 1000 == 0)) for k, t in enumerate(own)]
+    rows += [(k, f"http://i.example/{k}", f"<p>{notice}</p>") for k in (3000, 3001)]
+    path = scratch_path(spark, "host-pages")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(path)
+    assert {r.page_id: r.text for r in main_text(spark.read.parquet(path)).collect()} == dict(enumerate([*own, notice, notice]))
