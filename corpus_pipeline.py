@@ -25,20 +25,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that reach the quality limit."""
+    """Documents that reach the quality limit, each row with a ``row_key`` of its own: ids may be null or repeat."""
     model = fit_quality(docs, read_table(spark, folder, "labels"), F.lit(True))
-    return score_quality(docs, model).where(F.col("quality_score") >= KEEP_FROM).drop("quality_score")
+    kept = score_quality(docs, model).where(F.col("quality_score") >= KEEP_FROM).drop("quality_score")
+    return kept.withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: five-word n-grams, similarity 0.8 or more."""
-    classes = near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies, the one of the smallest id: five-word n-grams, similarity 0.8 or more."""
+    classes = near_duplicate_classes(docs, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = classes.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
+    return docs.join(kept.select("first.row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that each source has its share of the words."""
-    return mix_documents(docs)
+    # Without near copies, id and text tell all documents with words apart.
+    return mix_documents(docs.withColumn("document", F.xxhash64("doc_id", "text")), "document").drop("document")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

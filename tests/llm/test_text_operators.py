@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies, mix_sources
 from tablewright.llm.boosted_trees import fit
 from tablewright.llm.bpe import TextCodec, encode_texts, word_tokenizer
 from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS
@@ -282,3 +283,15 @@ def test_repeats_are_counted_over_all_pages_of_a_host(spark):
     path = scratch_path(spark, "host-pages")
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(path)
     assert {r.page_id: r.text for r in main_text(spark.read.parquet(path)).collect()} == dict(enumerate([*own, notice, notice]))
+
+
+def test_documents_with_null_or_repeated_ids_are_kept_once(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(None, a, "s"), (None, b, "s"), (5, c, "s"), (5, c, "s"), (6, c, "s"), (None, None, "s"), (None, None, "s")]
+    path, kept_path = scratch_path(spark, "keyed"), scratch_path(spark, "kept")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    drop_near_copies(spark, spark.read.parquet(path), "").write.parquet(kept_path)
+    kept = spark.read.parquet(kept_path)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[1], rows[2], *rows[5:]]))
+    mixed = Counter(map(tuple, mix_sources(spark, kept, "").collect()))
+    assert sum(n for row, n in mixed.items() if row[1]) in (4, 5) and set(mixed) == {rows[0], rows[1], rows[2], rows[5]} and mixed[rows[5]] == 2
