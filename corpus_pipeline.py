@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return encode_texts(docs, word_tokenizer(), decode=False)
+    """Token ids of every document of the mix, and the text decoded from them."""
+    return encode_texts(docs, word_tokenizer())
 
 
 STAGES = [

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_copies, mix_sources
+from corpus_pipeline import drop_near_copies, encode, mix_sources
 from tablewright.llm.boosted_trees import fit
 from tablewright.llm.bpe import TextCodec, encode_texts, word_tokenizer
 from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS
@@ -295,3 +295,8 @@ def test_documents_with_null_or_repeated_ids_are_kept_once(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[1], rows[2], *rows[5:]]))
     mixed = Counter(map(tuple, mix_sources(spark, kept, "").collect()))
     assert sum(n for row, n in mixed.items() if row[1]) in (4, 5) and set(mixed) == {rows[0], rows[1], rows[2], rows[5]} and mixed[rows[5]] == 2
+
+
+def test_encoded_mix_has_the_decoded_text(spark, docs):
+    library = Tokenizer.from_file(word_tokenizer())
+    assert all(r.decoded == library.decode(r.ids, skip_special_tokens=False) for r in encode(spark, docs, "").collect())
