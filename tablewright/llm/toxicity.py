@@ -2,7 +2,8 @@
 
 Insults are written as ``1d10t``, ``i d i o t`` or ``idiooot`` to get past filters. Such a token is seen as
 a noisy copy of a word: a Viterbi search over a lattice of what each character may stand for finds the
-likeliest spelling under a character model counted over the whole corpus. What a word then says about
+likeliest spelling under a character model counted over the whole corpus, and where letters are spaced out
+or joined by signs also the likeliest borders between words. What a word then says about
 toxicity is learned from labelled documents, for the word and for its stems, and boosted trees turn the
 strongest words of a text into a score.
 """
@@ -38,6 +39,8 @@ STEMS = (5, 6, 7)
 DROPPED = 4.0
 REMEMBERED_WORDS = 600_000
 _EDGE = "".join({*LOOKALIKES, *SEPARATORS} - set("0123456789@$")) + "\",;:?%&#)>]}[{="
+_SIGNS = re.escape("".join(c for c in LOOKALIKES if not c.isdigit()))
+_SIGNS_BEFORE, _SIGNS_BEHIND = re.compile(f"[{_SIGNS}]{{0,2}}$"), re.compile(f"[{_SIGNS}]{{0,2}}")
 _STRETCHED = re.compile(r"([^\W\d_])\1\1")
 
 
@@ -86,44 +89,76 @@ class Deobfuscator:
         """Whether a word has lookalikes or separators among its letters, or a letter three times in a row."""
         if core.isalpha():
             return _STRETCHED.search(core) is not None
-        return len(core) <= 40 and not core.isdigit() and sum(c.isalpha() for c in core) >= 2
+        return any(map(str.isalpha, core))
 
-    def restore(self, core: str) -> str:
-        """The spelling of least cost; characters that stand for nothing are left out."""
-        states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for char, run in groupby(core):
-            run = len(list(run))
+    def restore(self, core: str, spaced: bool = False, before: str = "", behind: str = "") -> str:
+        """The spelling of least cost; characters that stand for nothing are left out.
+
+        Words may end at a separator, and in ``spaced`` letters after each of them. The signs ``before``
+        and ``behind`` may be letters or punctuation.
+        """
+        # The spelling of a state is a chain of its last part and the chain before it.
+        states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        for char, run, sign in [(c, len(list(g)), part is not core) for part in (before, core, behind) for c, g in groupby(part)]:
             if char.isalpha():
                 options = {char * n: 0.0 for n in ((1, 2) if run > 2 else (run,))}
             elif char in LOOKALIKES:
                 options = {c * n: 0.0 if n == run else DROPPED for c in LOOKALIKES[char] for n in ((1, 2) if run > 1 else (1,))}
             elif char in SEPARATORS:
-                options = {"": 0.0}
+                options = {"": 0.0, " ": 0.0}
             else:
                 return core
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            if sign:
+                options[""] = 0.0
+            if spaced and char not in SEPARATORS:
+                parted = {o[0] + " " + o[1:]: cost for o, cost in options.items() if len(o) == 2}
+                options |= parted
+                options |= {o + " ": cost for o, cost in options.items()}
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, text) in states.items():
                 for option, extra in options.items():
                     x, y, total = a, b, cost + extra
                     for c in option:
-                        z = ord(c) - 96 if "a" <= c <= "z" else 27
+                        z = ord(c) - 96 if "a" <= c <= "z" else 0 if c == " " else 27
                         total += self._cost[x, y, z]
                         x, y = y, z
                     if (x, y) not in after or total < after[x, y][0]:
-                        after[x, y] = total, text + option
+                        after[x, y] = total, (option, text)
             states = after
-        return min((cost + self._cost[a, b, 0], text) for (a, b), (cost, text) in states.items())[1]
+        # A border at the end is the end of the last word.
+        text = min(((cost + (self._cost[a, b, 0] if b else 0.0), text) for (a, b), (cost, text) in states.items()), key=lambda x: x[0])[1]
+        parts = []
+        while text:
+            part, text = text
+            parts.append(part)
+        return " ".join("".join(reversed(parts)).split())
 
     def plain(self, word: str) -> str:
-        """The word as it is scored."""
+        """The word as it is scored; several words if signs join them."""
         core = self.core(word)
-        return self.restore(core) if self.disguised(core) else core
+        if not self.disguised(core):
+            return core
+        if core.isalpha():
+            return self.restore(core)
+        start = word.index(core)
+        before, behind = _SIGNS_BEFORE.search(word[:start])[0], _SIGNS_BEHIND.match(word[start + len(core):])[0]
+        return self.restore(core, False, before, behind)
+
+    def spaced(self, letters: list[str]) -> str:
+        """The words that a run of single letters spells."""
+        core = self.core("".join(letters))
+        return self.restore(core, True) if any(map(str.isalpha, core)) else core
+
+    def words(self, text: str | None) -> list[str]:
+        """The lower-case words of a text, and those that its runs of single letters spell."""
+        words = (text or "").lower().split()
+        return words + [w for a, b in spaced_runs(words) for w in self.spaced(words[a:b]).split()]
 
     def plain_text(self, text: str) -> str:
         """A whole text in lower case with disguised and spaced-out words restored."""
         words = text.lower().split()
         for start, end in reversed(spaced_runs(words)):
-            words[start:end] = ["".join(words[start:end])]
+            words[start:end] = self.spaced(words[start:end]).split()
         return " ".join(map(self.plain, words))
 
 
@@ -134,9 +169,9 @@ def spaced_runs(words: list[str]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in edges.reshape(-1, 2).tolist() if b - a > 2]
 
 
-def terms(word: str) -> list[str]:
-    """A plain word and its stems."""
-    return [word, *[word[:n] + "-" for n in STEMS if len(word) > n]]
+def terms(plain: str) -> list[str]:
+    """Plain words and their stems."""
+    return [t for word in plain.split() for t in (word, *[word[:n] + "-" for n in STEMS if len(word) > n])]
 
 
 class TextEvidence:
@@ -151,15 +186,13 @@ class TextEvidence:
 
     def _look_up(self, words: list[str]) -> np.ndarray:
         for word in {w for w in words if w not in self._weights}:
-            self._weights[word] = max(self._evidence.get(t, 0.0) for t in terms(self._plain.plain(word)))
+            self._weights[word] = max((self._evidence.get(t, 0.0) for t in terms(self._plain.plain(word))), default=0.0)
         return np.fromiter(map(self._weights.__getitem__, words), np.float64, len(words))
 
     def features(self, texts: list[str | None]) -> np.ndarray:
         if len(self._weights) > REMEMBERED_WORDS:
             self._forget()
-        rows = [(t or "").lower().split() for t in texts]
-        for words in rows:
-            words += ["".join(words[a:b]) for a, b in spaced_runs(words)]
+        rows = [self._plain.words(t) for t in texts]
         weights = self._look_up(list(chain.from_iterable(rows)))
         out, end = np.zeros((len(rows), 7)), 0
         for k, words in enumerate(rows):
@@ -189,8 +222,7 @@ def _term_counts(rows: DataFrame, plain: Deobfuscator, known: frozenset | None,
         terms_of: dict[str, list[str]] = {}
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                words = (text or "").lower().split()
-                words = {*words, *("".join(words[a:b]) for a, b in spaced_runs(words))}
+                words = set(plain.words(text))
                 for word in [w for w in words if w not in terms_of]:
                     terms_of[word] = [t for t in terms(plain.plain(word)) if known is None or t in known]
                 counts.update(set(chain.from_iterable(map(terms_of.__getitem__, words))))

@@ -165,6 +165,17 @@ def test_disguised_words_are_restored(spark):
     assert plain.plain_text("A r0tt3n cl0wn! s.i.l.l.y p3r5on, looooser the 1999 c l o w n") == "a rotten clown silly person loser the 1999 clown"
 
 
+def test_words_are_found_in_spaced_and_joined_letters(spark):
+    # Made-up insults in disguise.
+    corpus = spark.createDataFrame([("you are a silly idiot and you are an ugly clown said the idiot to a person",)] * 50, "text string")
+    plain = Deobfuscator(count_characters(corpus))
+    assert plain.plain_text("y o u a r e a i d i o t") == "you are a idiot"
+    assert plain.plain_text("y o u 1 d 1 0 t and y o u u g l y") == "you idiot and you ugly"
+    assert plain.plain_text("1d!0t 1d!0+ !d10t! s-i-l-l-y") == "idiot idiot idiot silly"
+    assert plain.plain_text("you-are-a-silly-1d10t-said-the-ugly-clown-to-a-person") == "you are a silly idiot said the ugly clown to a person"
+    assert len(plain.plain_text("i d i o t " * 5000).split()) == 5000
+
+
 def test_licences_by_sentence(spark):
     text = 'Intro.\nReleased under the MIT License.\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in\n# compliance with the License.\nLicensed under CC BY-SA 3.0.'
     rows = spark.createDataFrame([(1, text), (2, None), (3, "no rights at all")], "doc_id long, text string")
