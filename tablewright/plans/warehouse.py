@@ -19,8 +19,7 @@ Parquet min/max statistics skip files on a code filter.
 Counts are observed after the last exchange, in the tasks that write: each
 row passes there exactly once (the range sampler runs the stages below the
 exchange a second time), and Spark counts those tasks once even when a lost
-executor makes earlier stages run again. The rows read are the sum of the
-copies counted per distinct row.
+executor makes earlier stages run again.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tablewright.functions.dates import year_to_date
 from tablewright.operators.cleaning import drop_null_rows
 from tablewright.operators.profiling import column_profile, schema_report
-from tablewright.sources.files import read_csv, write_files
-from tablewright.sources.tables import write_table
+from tablewright.sources.files import committed, read_csv, record_problem, write_files
+from tablewright.sources.tables import ScratchTables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +78,15 @@ WORLD_TABLES: dict[str, TableSpec] = {
 
 @dataclass
 class LoadAudit:
-    """What one load read, kept and wrote; ``rows_loaded`` is None when the load failed."""
+    """What one load has measured so far: it is filled in step by step, so counts outlive a failure.
+
+    ``rows_read`` are all records, ``rows_broken`` those kept out because they do not fit the schema.
+    ``rows_loaded`` is None unless the table was published.
+    """
 
     table_name: str
     rows_read: int | None = None
+    rows_broken: int | None = None
     rows_distinct: int | None = None
     rows_loaded: int | None = None
     error: str | None = None
@@ -96,53 +100,71 @@ AUDIT_SCHEMA = StructType([
 ])
 
 
-def read_extract(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
-    """Read a header CSV extract: with the spec's schema, inferred types, or all text."""
-    return read_csv(spark, source, schema=spec.schema, infer_schema=spec.infer_types,
-                    **dict(spec.csv_options))
+#: Column of a staged extract with the text of broken records.
+BROKEN = "_broken_record"
+
+
+def stage_extract(source: str, spec: TableSpec, scratch: ScratchTables, audit: LoadAudit) -> DataFrame:
+    """The records of a header CSV extract as columnar files, read once and counted.
+
+    Types are the spec's, inferred, or text for every column.
+    """
+    options = dict(spec.csv_options)
+    schema = spec.schema or (read_csv(scratch.spark, source, **options).schema if spec.infer_types else None)
+    seen = Observation(f"{spec.name}_read")
+    extract = read_csv(scratch.spark, source, schema=schema, broken=BROKEN, **options)
+    staged = scratch.write(extract.observe(seen, F.count(F.lit(1)).alias("rows"), F.count(BROKEN).alias("broken")), f"{spec.name}_extract")
+    audit.rows_read, audit.rows_broken = int(seen.get["rows"]), int(seen.get["broken"])
+    return staged
 
 
 def prepare_load(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, dict[str, Observation]]:
     """The rows to publish for ``spec``, laid out for writing, with their step counts observed."""
-    obs = {k: Observation(f"{spec.name}_{k}") for k in ("read", "distinct", "loaded")}
+    obs = {k: Observation(f"{spec.name}_{k}") for k in ("distinct", "loaded")}
     if spec.date_from_year:
         df = df.withColumn("dateYear", year_to_date(spec.date_from_year))
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = df.distinct()
     order = [*spec.partition_by, *spec.cluster_by]
     if order:
-        rest = [c for c in cols if c not in order]
+        rest = [c for c in df.columns if c not in order]
         distinct = distinct.repartitionByRange(*order, *rest).sortWithinPartitions(*order)
-    counted = distinct.observe(obs["read"], F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"))
-    counted = counted.observe(obs["distinct"], F.count(F.lit(1)).alias("rows")).drop("_copies")
+    counted = distinct.observe(obs["distinct"], F.count(F.lit(1)).alias("rows"))
     kept = drop_null_rows(counted, spec.required) if spec.required else counted
     return kept.observe(obs["loaded"], F.count(F.lit(1)).alias("rows")), obs
 
 
 def load_table(spark: SparkSession, source: str, spec: TableSpec, location: str, *,
-               table: str | None = None, mode: str = "errorifexists",
-               quarantine: str | None = None, profile: str | None = None) -> LoadAudit:
+               table: str | None = None, mode: str = "errorifexists", quarantine: str | None = None,
+               broken: str | None = None, profile: str | None = None, audit: LoadAudit | None = None) -> LoadAudit:
     """Load the CSV extract at ``source`` into the table at ``location``.
 
     ``mode`` ``errorifexists`` fails when the table exists; ``overwrite``
-    replaces it as a whole (a daily reload, or a rerun after a stopped run).
-    With ``quarantine``, the distinct rows dropped for a missing required column
-    are written there; with ``profile``, a profile of the extract as it was read is.
-    Raises on failure; nothing is reported as loaded unless the write committed.
+    replaces it as a whole (a daily reload, or a rerun after a stopped run), once the new rows are written.
+    Records with too few or too many fields, or text where a number belongs, never reach the table.
+
+    Three more outputs come from the same read of the extract, each where a folder is given:
+    ``profile`` of all records as read; ``broken`` records, as ``record`` and ``problem``; ``quarantine`` for
+    the distinct rows dropped for a missing required column.
+    Raises on failure; nothing is reported as loaded unless the write committed. What was counted until then
+    is in ``audit``.
     """
+    audit = audit or LoadAudit(spec.name)
+    scratch = ScratchTables(spark)
+    staged = stage_extract(source, spec, scratch, audit)
     if profile:
-        write_files(column_profile(read_extract(spark, source, spec)), profile)
-    rows, obs = prepare_load(read_extract(spark, source, spec), spec)
-    write_table(rows, location, table=table, mode=mode, partition_by=spec.partition_by)
-    audit = LoadAudit(spec.name, int(obs["read"].get["rows"]), int(obs["distinct"].get["rows"]),
-                      int(obs["loaded"].get["rows"]))
-    log.info("%s: %s rows read, %s after removing repeats, %s loaded into %s", spec.name,
-             audit.rows_read, audit.rows_distinct, audit.rows_loaded, location)
+        write_files(column_profile(staged.drop(BROKEN)), profile)
+    if broken:
+        record = F.col(BROKEN)
+        write_files(staged.where(record.isNotNull()).select(record.alias("record"), record_problem(record, len(staged.columns) - 1).alias("problem")), broken)
+    good = staged.where(F.col(BROKEN).isNull()).drop(BROKEN)
     if quarantine and spec.required:
-        dropped = (read_extract(spark, source, spec)
-                   .where(F.greatest(*[F.col(c).isNull() for c in spec.required], F.lit(False)))
-                   .dropDuplicates())
-        write_files(dropped, quarantine)
+        write_files(good.where(F.greatest(*[F.col(c).isNull() for c in spec.required], F.lit(False))).distinct(), quarantine)
+    rows, obs = prepare_load(good, spec)
+    write_table(rows, location, table=table, replace=mode == "overwrite", partition_by=spec.partition_by)
+    audit.rows_distinct, audit.rows_loaded = (int(obs[k].get["rows"]) for k in ("distinct", "loaded"))
+    scratch.drop(staged)
+    log.info("%s: %s rows read, %s of them broken, %s after removing repeats, %s loaded into %s", spec.name,
+             audit.rows_read, audit.rows_broken, audit.rows_distinct, audit.rows_loaded, location)
     return audit
 
 
@@ -155,12 +177,14 @@ def load_tables(spark: SparkSession, sources: Mapping[str, str], locations: Mapp
     that were measured and has ``rows_loaded`` NULL.
     """
     def one(name: str) -> LoadAudit:
+        audit = LoadAudit(name)
         try:
-            return load_table(spark, sources[name], specs[name], locations[name],
-                              table=(tables or {}).get(name), mode=mode)
+            load_table(spark, sources[name], specs[name], locations[name],
+                       table=(tables or {}).get(name), mode=mode, audit=audit)
         except Exception as exc:  # a failed table is reported, not raised
             log.exception("loading %s failed", name)
-            return LoadAudit(name, error=f"{type(exc).__name__}: {exc}")
+            audit.error = f"{type(exc).__name__}: {exc}"
+        return audit
 
     names = list(sources)
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(names)))) as pool:
@@ -178,12 +202,12 @@ def extract_schema_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_loaded(spark: SparkSession, location: str, spec: TableSpec = FACT_SPEC) -> DataFrame:
-    """Read a loaded table back; partition columns come last, typed as they were written."""
+    """The table as last loaded; partition columns come last, typed as they were written."""
     reader = spark.read
     if spec.schema:
         derived = ", dateYear DATE" if spec.date_from_year else ""
         reader = reader.schema(spec.schema + derived)
-    return reader.parquet(location)
+    return reader.parquet(committed(spark, f"{location}/run-*")[-1])
 
 
 def year_slice(table: DataFrame, year: int = 2013, indicator_code: str = "SP.DYN.IMRT.IN") -> DataFrame:

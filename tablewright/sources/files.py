@@ -11,7 +11,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -36,6 +36,11 @@ def committed(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found)
 
 
+def new_run(path: str) -> str:
+    """A fresh run folder inside ``path``; later ones sort last."""
+    return f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def read_files(spark: SparkSession, path: str, fmt: str = "parquet",
                schema: StructType | str | None = None, **options) -> DataFrame:
     """Read the last committed output of :func:`write_files` at ``path`` (or any folder of that format)."""
@@ -48,7 +53,8 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             header: bool = True, infer_schema: bool = True, stream: bool = False, **options) -> DataFrame:
+             header: bool = True, infer_schema: bool = True, stream: bool = False, broken: str | None = None,
+             **options) -> DataFrame:
     """Read CSV with a header line, as a table or as a stream of arriving files.
 
     With ``schema`` the file is read once; without it Spark infers the types in
@@ -56,7 +62,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     empty field without quotes is NULL. ``multiLine`` and ``escape`` pass through for
     quoted fields that hold line breaks or doubled quotes (note that a
     multi-line file cannot be split across tasks).
+
+    With ``broken``, a column of that name is added. It holds the whole text of every record that has
+    another number of fields than the schema, or a field that does not read as its type, and is NULL for
+    all others. Without ``schema``, every column is text then.
     """
+    if broken:
+        if schema is None:
+            schema = spark.read.option("header", str(header).lower()).options(**{k: str(v) for k, v in options.items()}).csv(path).schema
+        schema = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).add(broken, "string")
+        options["columnNameOfCorruptRecord"] = broken
     reader = (spark.readStream if stream else spark.read).option("header", str(header).lower())
     if schema is not None:
         reader = reader.schema(schema)
@@ -72,6 +87,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return df.select(*[text(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`") for f in df.schema])
 
 
+def record_problem(record: Column, fields: int) -> Column:
+    """Why a CSV record is broken: ``field_count`` if it has not ``fields`` fields, else ``bad_number``."""
+    commas = F.regexp_replace(F.regexp_replace(record, '"[^"]*"', ""), "[^,]", "")
+    return F.when(F.length(commas) + 1 != fields, "field_count").otherwise("bad_number")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV files that :func:`read_csv` gives back unchanged: outer spaces, empty text and line breaks included."""
     kept = [F.translate(f"`{f.name}`", "\n\r", BREAK_MARKS).alias(f.name) if isinstance(f.dataType, StringType)
@@ -88,5 +109,4 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet",
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
-    run = f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.format(fmt).options(**{k: str(v) for k, v in options.items()}).partitionBy(*partition_by).save(run)
+    df.write.format(fmt).options(**{k: str(v) for k, v in options.items()}).partitionBy(*partition_by).save(new_run(path))

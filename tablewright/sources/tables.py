@@ -16,11 +16,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tablewright.session import remove_scratch, scratch_path
+from tablewright.sources.files import committed, new_run
 
 
 def broadcast_limit(spark) -> int:
@@ -111,31 +113,35 @@ class ScratchTables:
         self._tables = [x for x in self._tables if not any(x[0] is gone for gone in tables)]
 
 
-def write_table(df: DataFrame, location: str, *, table: str | None = None,
-                mode: str = "errorifexists", fmt: str = "parquet",
+def write_table(df: DataFrame, location: str, *, table: str | None = None, replace: bool = False,
                 partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
-    """Publish ``df`` as a table stored at ``location``.
+    """Publish ``df`` as a Parquet table stored under ``location``, and as ``table`` in the catalog.
+
+    Every call writes a run folder of its own, which counts once it has committed. Only then is the name in the
+    catalog, a view, pointed at the new run: one change of one catalog entry. So a failed or stopped run leaves
+    the earlier table readable, by name and by path, and no reader sees half a table.
+    Without ``replace``, an existing table is an error.
 
-    ``mode`` is ``errorifexists`` (fail when the table or folder exists),
-    ``overwrite`` (replace it as a whole) or ``append``. With ``table`` the
-    data is also registered in the session catalog under that name.
     ``partition_by`` gives one folder per value; ``cluster_by`` range-partitions
     on the partition and clustering columns and sorts each task's rows on them,
     so a large partition value is spread over several sorted files instead of
     landing in one task. Frames already laid out (see the warehouse loads) are
     written as they are when ``cluster_by`` is empty.
     """
-    out = df
+    spark = df.sparkSession
+    if not replace and (committed(spark, f"{location}/run-*") or table and spark.catalog.tableExists(table)):
+        raise AnalysisException(f"table {table or location} exists already")
     if cluster_by:
         order = [*partition_by, *cluster_by]
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = out.write.format(fmt).mode(mode).option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if table:
-        writer.saveAsTable(table)
-    else:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    run = new_run(location)
+    writer = df.write.format("parquet").partitionBy(*partition_by).option("path", run)
+    if not table:
         writer.save()
+        return
+    version = f"{table}_{run[-8:]}"
+    writer.saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
 
 
 def sql_over_view(df: DataFrame, view: str, query: str, **args) -> DataFrame:

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import datetime
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from tablewright.plans import warehouse
 from tablewright.plans.warehouse import (
     FACT_SPEC,
     TableSpec,
     extract_schema_report,
     load_table,
     load_tables,
+    prepare_load,
     read_loaded,
     year_slice,
 )
@@ -41,6 +45,12 @@ B,plain
 '''
 
 
+def _last_run(location):
+    """The folder of the table's last load."""
+    folder = location.replace("file:", "")
+    return os.path.join(folder, max(name for name in os.listdir(folder) if name.startswith("run-")))
+
+
 def _write(spark, name, text):
     folder = scratch_path(spark, name)
     os.makedirs(folder.replace("file:", ""), exist_ok=True)
@@ -59,7 +69,7 @@ def test_fact_load_counts_steps_and_partitions_by_year(spark):
     dates = {r.dateYear for r in rows.collect()}
     assert dates == {datetime.date(2012, 1, 1), datetime.date(2013, 1, 1), None}
     assert read_files(spark, location + "_q").count() == 1
-    parts = [p for p in os.listdir(location.replace("file:", "")) if p.startswith("dateYear=")]
+    parts = [p for p in os.listdir(_last_run(location)) if p.startswith("dateYear=")]
     assert "dateYear=2013-01-01" in parts
 
 
@@ -70,7 +80,7 @@ def test_files_are_sorted_by_the_cluster_column(spark):
     source = _write(spark, "fact_sorted_csv", "\n".join(lines) + "\n")
     location = scratch_path(spark, "fact_sorted")
     load_table(spark, source, FACT_SPEC, location)
-    folder = os.path.join(location.replace("file:", ""), "dateYear=2013-01-01")
+    folder = os.path.join(_last_run(location), "dateYear=2013-01-01")
     ranges = []
     for name in sorted(os.listdir(folder)):
         if name.endswith(".parquet"):
@@ -92,6 +102,54 @@ def test_existing_table_fails_unless_replacing(spark):
     assert read_loaded(spark, location).count() == 4
 
 
+def test_failed_reload_leaves_the_earlier_table(spark, monkeypatch):
+    source = _write(spark, "fact_csv_reload", FACT_CSV)
+    location = scratch_path(spark, "fact_reload")
+    load_table(spark, source, FACT_SPEC, location, table="fact_reload_test")
+
+    def stops_late(df, spec):
+        rows, obs = prepare_load(df, spec)
+        return rows.withColumn("value", F.when(F.col("country_code") == "AAA", F.raise_error(F.lit("made to fail"))).otherwise(F.col("value"))), obs
+
+    monkeypatch.setattr(warehouse, "prepare_load", stops_late)
+    audit = load_tables(spark, {"facts": source}, {"facts": location}, {"facts": FACT_SPEC}, mode="overwrite", tables={"facts": "fact_reload_test"})
+    assert [tuple(r) for r in audit.collect()] == [("facts", 8, None, None)]
+    assert spark.table("fact_reload_test").count() == 4
+    assert read_loaded(spark, location).count() == 4
+
+
+def test_extract_is_scanned_once_for_all_outputs(spark, monkeypatch):
+    source = _write(spark, "fact_csv_once", FACT_CSV)
+    location = scratch_path(spark, "fact_once")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(*args, **options):
+        def count(batches):
+            for batch in batches:
+                scanned.add(batch.num_rows)
+                yield batch
+        extract = read_csv(*args, **options)
+        return extract.mapInArrow(count, extract.schema)
+
+    monkeypatch.setattr(warehouse, "read_csv", counting)
+    load_table(spark, source, FACT_SPEC, location, quarantine=f"{location}_q", broken=f"{location}_b", profile=f"{location}_p")
+    assert scanned.value == 8
+    assert {r.row_count for r in read_files(spark, f"{location}_p").collect()} == {8}
+
+
+def test_broken_records_are_kept_out(spark):
+    """Records made up for the test: wrong numbers, missing and extra fields, and line breaks inside quotes."""
+    good = ['"Name, ""X""\nProvince",AAA,n,C,1.5,2001', "B,BBB,n,C,,2001", "B,BBB,n,C,NaN,2001"]
+    bad = [("B,BBB,n,C,n/a,2001", "bad_number"), ('"B,b",BBB,n,C', "field_count"), ('"B\nb",BBB,n,C,,2001,x', "field_count"), ("B,BBB,n,C,1,20x1", "bad_number")]
+    source = _write(spark, "fact_csv_broken", "\n".join([FACT_CSV.split("\n")[0], *good, *(text for text, _ in bad), bad[0][0]]) + "\n")
+    location = scratch_path(spark, "fact_broken")
+    spec = replace(FACT_SPEC, csv_options={"multiLine": True, "escape": '"'})
+    audit = load_table(spark, source, spec, location, broken=f"{location}_b")
+    assert (audit.rows_read, audit.rows_broken, audit.rows_loaded) == (8, 5, 3)
+    assert sorted(tuple(r) for r in read_files(spark, f"{location}_b").collect()) == sorted([*bad, bad[0]])
+    assert 'Name, "X"\nProvince' in {r.country_name for r in read_loaded(spark, location).collect()}
+
+
 def test_year_slice_reads_one_partition(spark):
     source = _write(spark, "fact_csv_slice", FACT_CSV)
     location = scratch_path(spark, "fact_slice")
