@@ -24,9 +24,12 @@ from pyspark.sql.types import (
 )
 
 from tablewright.functions.numbers import text_to_double
-from tablewright.operators.quantiles import exact_quantiles, grouped_exact_quantiles
+from tablewright.operators.quantiles import rank_values, ranked_quantiles
+from tablewright.sources.tables import ScratchTables
 
 QUARTILES = (0.25, 0.5, 0.75)
+#: Columns of a table summed up together.
+NARROW = 5
 SUMMARY_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 
@@ -89,22 +92,21 @@ def text_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
     ``count`` is the non-NULL values; mean and sample standard deviation are
     over the values that read as decimal numerals; min and max compare the text
-    itself (``'100' < '97'``). Text extremes need string aggregation buffers,
-    which a grouped (unpivoted) aggregation can only run by sorting, so this
-    profile is one global aggregation over the wide rows instead.
+    itself (``'100' < '97'``).
+
+    The rows are written once and then summed up a few columns at a time. One aggregate over all columns
+    would be too wide for generated code.
     """
     cols = list(columns or df.columns)
-    parsed = df.select(*[F.col(c).cast("string").alias(f"t{i}") for i, c in enumerate(cols)],
-                       *[text_to_double(F.col(c)).alias(f"v{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        aggs += [F.count(f"t{i}").alias(f"n{i}"), F.avg(f"v{i}").alias(f"m{i}"),
-                 F.stddev_samp(f"v{i}").alias(f"s{i}"), F.min(f"t{i}").alias(f"lo{i}"),
-                 F.max(f"t{i}").alias(f"hi{i}")]
-    agg = parsed.agg(*aggs)
-    rows = [[F.lit(c), F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
-             F.col(f"hi{i}")] for i, c in enumerate(cols)]
-    return _unpivot_one_row(agg, rows, ["column_name", "count", "mean", "stddev", "min", "max"])
+    copy = ScratchTables(df.sparkSession).write(df.select(*[F.col(c).cast("string").alias(f"t{i}") for i, c in enumerate(cols)]), "described")
+
+    def row(i: int) -> Column:
+        text, number = F.col(f"t{i}"), text_to_double(f"t{i}")
+        return F.struct(F.lit(i).alias("_i"), F.lit(cols[i]).alias("column_name"), F.count(text).alias("count"), F.avg(number).alias("mean"),
+                        F.stddev_samp(number).alias("stddev"), F.min(text).alias("min"), F.max(text).alias("max"))
+
+    parts = [copy.agg(F.array(*[row(i) for i in range(k, min(k + NARROW, len(cols)))]).alias("_rows")) for k in range(0, len(cols), NARROW)]
+    return reduce(DataFrame.unionAll, parts).select(F.inline("_rows")).orderBy("_i").drop("_i")
 
 
 def numeric_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -118,30 +120,41 @@ def numeric_describe(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             .orderBy("_i").drop("_i"))
 
 
+def _summaries(df: DataFrame, group: Sequence[str], value: str, count_name: str = "count") -> DataFrame:
+    """Per group: count, mean, std, min, q25, q50, q75, max of ``value``, all from one ranking of its values."""
+    ranked = rank_values(df, group, value)
+    v, c = F.col("_v"), F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)
+    stats = ranked.groupBy(*group).agg(F.sum(c).alias(count_name), F.try_divide(F.sum(v * c), F.sum(c)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = ranked_quantiles(ranked, group, QUARTILES).groupBy(*group).agg(
+        *[F.max(F.when(F.col("quantile") == q, F.col("value"))).alias(name) for q, name in zip(QUARTILES, ("q25", "q50", "q75"), strict=True)])
+
+    def beside(left: DataFrame, right: DataFrame) -> DataFrame:
+        same = [F.col(f"l.{g}").eqNullSafe(F.col(f"r.{g}")) for g in group]
+        rest = [F.col(f"r.`{x}`") for x in right.columns if x not in group]
+        return left.alias("l").join(right.alias("r"), reduce(lambda a, b: a & b, same), "left").select("l.*", *rest)
+
+    off = beside(ranked, stats.select(*group, "mean")).groupBy(*group).agg(
+        F.sqrt(F.try_divide(F.sum(c * (v - F.col("mean")) ** 2), F.nullif(F.sum(c) - 1, F.lit(0)))).alias("std"))
+    return beside(beside(stats, off), quartiles).select(*group, count_name, "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
 def quartile_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, std, min, 25%, 50%, 75%, max of each column, one row per statistic.
 
     Quartiles are exact and linearly interpolated between sorted values at
     position q(n-1) (1, 2, 3, 4 give 1.75, 2.5, 3.25), located by a distributed
     ranking (see :mod:`tablewright.operators.quantiles`), so no task ever holds
-    a column's values. NULL and NaN are skipped.
+    a column's values. All statistics of all columns come from that one ranking, and ``df``
+    is evaluated once. NULL and NaN are skipped.
     """
     cols = list(columns or df.columns)
     long = _long(df, cols, {"v": lambda c: _present(c, df).cast("double")})
-    stats = {r["column_name"]: r for r in
-             long.groupBy("column_name")
-             .agg(F.count("v").cast("double").alias("count"), F.avg("v").alias("mean"),
-                  F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                  F.max("v").alias("max")).collect()}
-    quartiles = {c: exact_quantiles(df, c, QUARTILES) for c in cols}
-
-    def cell(c: str, statistic: str):
-        if statistic in ("25%", "50%", "75%"):
-            return quartiles[c][QUARTILES[("25%", "50%", "75%").index(statistic)]]
-        row = stats.get(c)
-        if row is None:
-            return 0.0 if statistic == "count" else None
-        return row[statistic]
+    found = {r["column_name"]: r for r in _summaries(long, ["column_name"], "v").collect()}
+    names = dict(zip(SUMMARY_STATISTICS, ("count", "mean", "std", "min", "q25", "q50", "q75", "max"), strict=True))
+
+    def cell(c: str, statistic: str) -> float | None:
+        value = found[c][names[statistic]] if c in found else None
+        return float(value or 0) if statistic == "count" else value
 
     schema = StructType([StructField("statistic", StringType(), False)]
                         + [StructField(c, DoubleType(), True) for c in cols])
@@ -153,23 +166,10 @@ def grouped_quartiles(df: DataFrame, group: Sequence[str], value: str,
                       count_name: str = "value_count") -> DataFrame:
     """Per group: count, mean, std, min, q25, q50, q75, max of ``value`` (NULL/NaN skipped).
 
-    Quartiles are exact and located by a distributed ranking
-    (:func:`tablewright.operators.quantiles.grouped_exact_quantiles`); a group
+    Quartiles are exact and located by a distributed ranking, which the other statistics share. A group
     without present values has NULL statistics and ``count`` 0.
     """
-    v = _present(value, df).cast("double")
-    stats = (df.groupBy(*group)
-             .agg(F.count(v).alias(count_name), F.avg(v).alias("mean"),
-                  F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
-    qs = grouped_exact_quantiles(df, group, value, QUARTILES)
-    wide = (qs.groupBy(*group).pivot("quantile", [float(q) for q in QUARTILES])
-            .agg(F.first("value")))
-    names = {float(q): n for q, n in zip(QUARTILES, ("q25", "q50", "q75"))}
-    wide = wide.select(*group, *[F.col(f"`{q}`").alias(n) for q, n in names.items()])
-    cond = [F.col(f"s.{g}").eqNullSafe(F.col(f"w.{g}")) for g in group]
-    joined = stats.alias("s").join(wide.alias("w"), reduce(lambda a, b: a & b, cond), "left")
-    return joined.select(*[F.col(f"s.{g}").alias(g) for g in group], count_name, "mean", "std",
-                         "min", "q25", "q50", "q75", "max")
+    return _summaries(df, group, value, count_name)
 
 
 def column_profile(df: DataFrame) -> DataFrame:

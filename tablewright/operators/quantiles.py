@@ -85,27 +85,36 @@ def exact_quantile_frame(df: DataFrame, value: str, quantiles: Sequence[float])
     return df.sparkSession.createDataFrame([(float(q), got[q]) for q in quantiles], schema)
 
 
+def rank_values(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """``(<group>, _v, _c, _range)``: each group's distinct values, how often they occur, and their range.
+
+    ``df`` is evaluated once and the result written. Ranges follow the order of (group, value), so a large group
+    spans several. Missing values (NULL, NaN) count under a NULL ``_v``, so every group is there.
+    """
+    counts = df.select(*group, _present(df, value).alias("_v")).groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged, _ = materialize(counts.repartitionByRange(*group, "_v").withColumn("_range", F.spark_partition_id()), "value_ranks")
+    return ranged
+
+
 def grouped_exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                             quantiles: Sequence[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of ``value`` per group, fully in Spark.
+    """Exact, linearly interpolated quantiles of ``value`` per group: ``(<group>, quantile, value)``.
+
+    Only groups with a present value are returned.
+    """
+    return ranked_quantiles(rank_values(df, group, value), group, quantiles)
+
+
+def ranked_quantiles(ranked: DataFrame, group: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """Quantiles from the result of :func:`rank_values`.
 
-    Returns ``(<group>, quantile, value)`` for every group with at least one
-    present value. Values are counted per (group, value), range-partitioned on
-    (group, value) -- a large group spans several ranges -- and written once.
     Each (range, group) slice gets its starting rank within the group from a
     running sum over the slices (one small row each); the wanted ranks of a
     group are matched to the slice holding them, and only those slices are
     scanned with a running count. No group's values are gathered in one task.
     """
-    spark = df.sparkSession
     group = list(group)
-    v = _present(df, value)
-    counts = (df.select(*group, v.alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ranged, _ = materialize(
-        counts.repartitionByRange(*group, "_v").withColumn("_range", F.spark_partition_id()),
-        "grouped_quantile_ranges")
-
+    ranged = ranked.where(F.col("_v").isNotNull())
     slices = ranged.groupBy(*group, "_range").agg(F.sum("_c").alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)

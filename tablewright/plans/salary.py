@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.cleaning import drop_null_rows
 from tablewright.operators.profiling import schema_report
-from tablewright.sources.files import read_table
+from tablewright.session import scratch_path, unique_name
+from tablewright.sources.files import read_files, read_table, write_files
 from tablewright.sources.tables import sql_over_view
 
 log = logging.getLogger(__name__)
@@ -38,11 +40,12 @@ def mean_salary_by_country(people: DataFrame) -> DataFrame:
             .agg(F.avg("salary").alias("avg_salary"), F.count(F.lit(1)).alias("people")))
 
 
-def salary_over(people: DataFrame, threshold: float = 1000, view: str = "people") -> DataFrame:
+def salary_over(people: DataFrame, threshold: float = 1000, view: str | None = None) -> DataFrame:
     """People paid more than ``threshold``, selected by SQL over ``people`` registered as ``view``.
 
-    NULL salaries fail the test; NaN compares above every number, as in Spark SQL.
+    Without ``view``, a name that no other view has is taken. NULL salaries fail the test; NaN compares above every number, as in Spark SQL.
     """
+    view = view or unique_name("people")
     return sql_over_view(people, view, HIGH_EARNERS_SQL.format(view=view),
                          threshold=float(threshold))
 
@@ -68,6 +71,25 @@ def salary_total(people: DataFrame) -> DataFrame:
                       F.count("salary").alias("salaried"))
 
 
+def clean_people(people: DataFrame, target: str) -> DataFrame:
+    """Publish people without missing values or repeats to ``target``, replacing earlier output; return them as written.
+
+    Text loses the white space around it and is lower-cased, so people who differ only in that are one.
+    """
+    complete, kept = Observation("complete_people"), Observation("published_people")
+    rows = drop_null_rows(people).observe(complete, F.count(F.lit(1)).alias("rows"))
+    outer = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+    plain = {f.name: F.lower(F.regexp_replace(f.name, outer, "")) for f in people.schema if f.dataType.typeName() == "string"}
+    write_files(rows.withColumns(plain).distinct().observe(kept, F.count(F.lit(1)).alias("rows")), target)
+    log.info("people without missing values: %s; without repeats: %s", complete.get["rows"], kept.get["rows"])
+    return read_files(people.sparkSession, target)
+
+
+def title_summary(people: DataFrame) -> DataFrame:
+    """People, total and mean salary per title."""
+    return people.groupBy("title").agg(F.count(F.lit(1)).alias("people"), F.sum("salary").alias("total_salary"), F.avg("salary").alias("avg_salary"))
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
 
@@ -101,3 +123,11 @@ def total_salary(spark: SparkSession, folder: str) -> DataFrame:
 def people_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Column positions, names and types of the people table."""
     return schema_report(spark, read_people(spark, folder))
+
+
+def people_clean_and_summarise(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole staff job: clean and publish the people, then summarise what was written."""
+    written = clean_people(read_people(spark, folder), scratch_path(spark, "clean_people"))
+    for row in [*written.describe().collect(), *top_title(written).collect()]:
+        log.info("%s", row.asDict())
+    return title_summary(written)

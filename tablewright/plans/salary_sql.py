@@ -21,3 +21,12 @@ ORDER BY total_salary DESC, title ASC LIMIT 1
 TOTAL_SALARY = """
 SELECT SUM(salary) AS total_salary, COUNT(*) AS people, COUNT(salary) AS salaried FROM people
 """
+
+PEOPLE_CLEAN_AND_SUMMARISE = r"""
+WITH plain AS (
+  SELECT DISTINCT salary, COLUMNS(* EXCLUDE (salary)).lower().regexp_replace('^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')
+  FROM people WHERE salary IS NOT NULL AND NOT isnan(salary)
+)
+SELECT title, COUNT(*) AS people, SUM(salary) AS total_salary, AVG(salary) AS avg_salary
+FROM plain WHERE title IS NOT NULL AND country IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY title
+"""

@@ -314,6 +314,15 @@ def typed_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*cols)
 
 
+def _property_type(name: str) -> str:
+    """Type of a typed trip property, for kinds that do not have it."""
+    if name in INTEGER_PROPERTIES:
+        return "int"
+    if name in DOUBLE_PROPERTIES:
+        return "double"
+    return "timestamp_ntz" if name.endswith("_datetime") else "string"
+
+
 def clean_kinds(entities: DataFrame, target: str, kinds: Mapping[str, str] = TRIP_KINDS) -> None:
     """Clean each kind on its own and publish all trips to ``target`` as one typed table.
 
@@ -327,9 +336,8 @@ def clean_kinds(entities: DataFrame, target: str, kinds: Mapping[str, str] = TRI
         log.info("%s: %s rows, %s complete", kind, cleaning.raw_rows, cleaning.complete_rows)
         counts[kind] = Observation(f"published_{kind}")
         rows = typed_trips(cleaning.cleaned()).observe(counts[kind], F.count(F.lit(1)).alias("rows")).withColumnsRenamed(names)
-        parts.append(rows.select(*[c for c in ALL_KINDS_ORDER if c in rows.columns]))
-    everything = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    write_files(everything.select(*ALL_KINDS_ORDER), target)
+        parts.append(rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(_property_type(c)).alias(c) for c in ALL_KINDS_ORDER]))
+    write_files(reduce(DataFrame.unionAll, parts), target)
     for kind, seen in counts.items():
         log.info("%s: %s rows after dropping repeated trip keys", kind, seen.get["rows"])
 

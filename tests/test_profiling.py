@@ -88,3 +88,18 @@ def test_schema_report(spark):
     df = spark.createDataFrame([], "country string, salary double, year int")
     got = [tuple(r)[:3] for r in schema_report(spark, df).collect()]
     assert got == [(1, "country", "string"), (2, "salary", "double"), (3, "year", "int")]
+
+
+def test_summaries_evaluate_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 500, 1, 4).selectExpr("id % 7 AS g", "id * 0.5D AS x", "CAST(id AS STRING) AS t")
+    for summarise in (lambda df: quartile_summary(df, ["g", "x"]), lambda df: grouped_quartiles(df, ["g"], "x"), text_describe):
+        before = seen.value
+        summarise(rows.mapInArrow(count, rows.schema)).collect()
+        assert seen.value - before == 500

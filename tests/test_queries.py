@@ -13,18 +13,23 @@ import pytest
 
 from oracle import assert_same
 from tablewright.plans import (
+    indicator_history,
+    indicator_history_sql,
     indicators,
     indicators_sql,
     salary,
     salary_sql,
     text,
     text_sql,
+    trip_reports,
+    trip_reports_sql,
     trips,
     trips_sql,
 )
 from tablewright.streaming import trip_stream
 
-PAIRS = [(trips, trips_sql), (indicators, indicators_sql), (salary, salary_sql), (text, text_sql)]
+PAIRS = [(trips, trips_sql), (indicators, indicators_sql), (salary, salary_sql), (text, text_sql),
+         (indicator_history, indicator_history_sql), (trip_reports, trip_reports_sql)]
 CASES = sorted(
     (name.lower(), module, getattr(sql_module, name))
     for module, sql_module in PAIRS
