@@ -15,9 +15,7 @@ from tablewright.plans import indicators as ind
 from tablewright.sources.tables import ScratchTables
 
 ENTRY_KEY = ("country_code", "indicator_code", "year")
-INFANT_MORTALITY = "SP.DYN.IMRT.IN"
-#: Health spending per person, girls in secondary school, and unemployment among women.
-MORTALITY_FACTORS = ("SH.XPD.CHEX.PC.CD", "SE.SEC.NENR.FE", "SL.UEM.TOTL.FE.ZS")
+MORTALITY_FACTORS = (ind.HEALTH_SPEND_PER_PERSON, ind.SCHOOL_ENROLMENT_FEMALE, ind.UNEMPLOYMENT_FEMALE)
 
 
 def loaded_facts(rows: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def _coefficients(rows: DataFrame, outcome: str, factors: list[str]) -> tuple[in
     return n, (np.linalg.solve(scaled, moments[:-1, -1] / spread) / spread).tolist()
 
 
-def factor_effects(facts: DataFrame, outcome: str = INFANT_MORTALITY, factors: tuple[str, ...] = MORTALITY_FACTORS, after_year: int = 2000) -> DataFrame:
+def factor_effects(facts: DataFrame, outcome: str = ind.INFANT_MORTALITY, factors: tuple[str, ...] = MORTALITY_FACTORS, after_year: int = 2000) -> DataFrame:
     """How ``outcome`` changes with each factor while the others stay the same.
 
     Observations join the four indicators on country and year, in every combination of repeated entries.

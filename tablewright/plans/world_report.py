@@ -40,14 +40,17 @@ def joined_sums(facts: DataFrame, pairs: Sequence[tuple[str, str]] = ANALYSED_PA
     """Per pair of codes and country, the sums that a correlation needs over all joined rows.
 
     A left and a right row join on country and year, in every combination. The sums of the combinations
-    follow from those of either side, so they are never built. Values are taken from their code's mean,
-    which keeps the sums small.
+    follow from those of either side, so they are never built. Values are taken from their country's mean, so
+    that large values which hardly vary keep their digits. ``x_off`` and ``y_off`` are the distances of these means
+    from a middle value of all countries, which no single country can move far.
     """
     rows = _analysed(facts, sorted({c for pair in pairs for c in pair}), after_year)
-    means = rows.groupBy("indicator_code").agg(F.avg("value").alias("mean"))
-    v = F.col("value") - F.col("mean")
-    yearly = (rows.join(means, "indicator_code").groupBy("indicator_code", "country_name", "year")
-              .agg(F.count("*").alias("n"), F.sum(v).alias("s"), F.sum(v * v).alias("ss"), F.min("value").alias("low"), F.max("value").alias("high")))
+    centres = rows.groupBy("indicator_code").agg(F.percentile_approx("value", 0.5).alias("centre"))
+    own = F.avg("value").over(Window.partitionBy("indicator_code", "country_name"))
+    v = F.col("value") - F.col("own")
+    yearly = (rows.withColumn("own", own).join(centres, "indicator_code").groupBy("indicator_code", "country_name", "year")
+              .agg(F.count("*").alias("n"), F.sum(v).alias("s"), F.sum(v * v).alias("ss"), F.min("value").alias("low"), F.max("value").alias("high"),
+                   F.max(F.col("own") - F.col("centre")).alias("off")))
     wanted = F.broadcast(_pair_list(facts.sparkSession, pairs))
     left = yearly.join(wanted, F.col("indicator_code") == F.col("left_code")).alias("l")
     right = yearly.join(wanted, F.col("indicator_code") == F.col("right_code")).alias("r")
@@ -56,7 +59,15 @@ def joined_sums(facts: DataFrame, pairs: Sequence[tuple[str, str]] = ANALYSED_PA
     sums = [ln * rn, F.col("l.s") * rn, F.col("r.s") * ln, F.col("l.ss") * rn, F.col("r.ss") * ln, F.col("l.s") * F.col("r.s")]
     return both.groupBy(*[F.col(f"l.{c}").alias(c) for c in [*PAIR, "country_name"]]).agg(
         *[F.sum(value).alias(name) for name, value in zip(_SUMS, sums, strict=True)],
-        F.min("l.low").alias("x_low"), F.min("r.low").alias("y_low"), F.max("l.high").alias("x_high"), F.max("r.high").alias("y_high"))
+        F.min("l.low").alias("x_low"), F.min("r.low").alias("y_low"), F.max("l.high").alias("x_high"), F.max("r.high").alias("y_high"),
+        F.max("l.off").alias("x_off"), F.max("r.off").alias("y_off"))
+
+
+def _pooled(sums: DataFrame) -> DataFrame:
+    """:func:`joined_sums` with all values taken from the middle of all countries, so that countries add up."""
+    n, x, y, xx, yy, xy, dx, dy = (F.col(c) for c in [*_SUMS, "x_off", "y_off"])
+    return sums.withColumns({"x": x + n * dx, "y": y + n * dy, "xx": xx + 2 * dx * x + n * dx * dx, "yy": yy + 2 * dy * y + n * dy * dy,
+                             "xy": xy + dx * y + dy * x + n * dx * dy})
 
 
 def _correlation(prefix: str = "") -> Column:
@@ -69,7 +80,7 @@ def _correlation(prefix: str = "") -> Column:
 
 def pair_correlations(facts: DataFrame, pairs: Sequence[tuple[str, str]] = ANALYSED_PAIRS, after_year: int = 2000) -> DataFrame:
     """``left_code``, ``right_code``, ``pairs`` and ``correlation`` for every one of ``pairs``."""
-    total = joined_sums(facts, pairs, after_year).groupBy(*PAIR).agg(
+    total = _pooled(joined_sums(facts, pairs, after_year)).groupBy(*PAIR).agg(
         *[F.sum(c).alias(c) for c in _SUMS], *[F.min(c).alias(c) for c in _LOWS], *[F.max(c).alias(c) for c in _HIGHS])
     return _pair_list(facts.sparkSession, pairs).join(total, PAIR, "left").select(
         *PAIR, F.coalesce("n", F.lit(0)).cast("long").alias("pairs"), _correlation().alias("correlation"))
@@ -87,8 +98,9 @@ def influence_by_country(facts: DataFrame, pairs: Sequence[tuple[str, str]] = AN
     others = ([add(c).alias(f"other_{c}") for c in _SUMS]
               + [F.least(F.min(c).over(before), F.min(c).over(after)).alias(f"other_{c}") for c in _LOWS]
               + [F.greatest(F.max(c).over(before), F.max(c).over(after)).alias(f"other_{c}") for c in _HIGHS])
-    return joined_sums(facts, pairs, after_year).select("*", *others).select(
-        *PAIR, "country_name", F.col("n").alias("pairs"), _correlation().alias("correlation_within"), _correlation("other_").alias("correlation_without"))
+    within = joined_sums(facts, pairs, after_year).withColumn("correlation_within", _correlation())
+    return _pooled(within).select("*", *others).select(
+        *PAIR, "country_name", F.col("n").alias("pairs"), "correlation_within", _correlation("other_").alias("correlation_without"))
 
 
 def _lookup(rows: DataFrame, key: Sequence[str], **columns: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_influence_is_the_correlation_within_and_without_a_country(spark, sf001)
     _close({(r[0], r[1], r[2]): (0, r.correlation_without) for r in rows if (r[0], r[1], r[2]) in expected}, expected)
 
 
+def test_large_values_that_hardly_vary_keep_their_correlation(spark):
+    left, right = world_report.ANALYSED_PAIRS[0]
+    facts = [(c, c, "n", code, base + k % 3, 2001 + k) for c, base in (("A", 1e9), ("B", 5.0), ("C", 6.0), ("D", 7.0)) for k in range(6) for code in (left, right)]
+    rows = world_report.influence_by_country(spark.createDataFrame(facts, FACTS)).collect()
+    assert {r.country_name: (round(r.correlation_within, 9), round(r.correlation_without, 6)) for r in rows} == dict.fromkeys("ABCD", (1.0, 1.0))
+
+
 def test_group_averages_add_up(spark):
     code = world_report.ind.INFANT_MORTALITY
     facts = spark.createDataFrame([("A", "AAA", "n", code, 1.0, 2001), ("A", "AAA", "n", code, 3.0, 2001), ("B", "BBB", "n", code, 5.0, 2001),
