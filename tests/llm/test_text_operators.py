@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 from itertools import product
@@ -274,6 +275,31 @@ def test_skipping_ends_with_the_furniture(html, blocks, sure):
     assert page_blocks(html) == (blocks, sure)
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<p>See <a title='The hidden fortress'>this film</a></p>", "See this film"),
+    ("<div class='md:flex hidden lg:block'>Wide</div><div class='hidden'>Not</div><p hidden>Never</p><p style='display: none'>Nor</p>", "Wide"),
+    ("<pre>x = 1 <span class='token comment'># add one</span></pre><div class='comment'>Nice page!</div>", "x = 1 # add one"),
+    ("<p>One <b<i>two</i></p>three <div", "One two three"),
+])
+def test_text_that_only_looks_like_furniture_stays(html, text):
+    for page in (html, f"<article>{html}</article>"):
+        assert " ".join(page_blocks(page)[0]) == text
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<div>", "<div></x>", "<! ", "<a '", "<a \"x", "<p><b>", "<ul><li>", "<article>", "</div>", "<form>", "<!--"])
+def test_broken_pages_take_linear_time(tag):
+    start = time.process_time()
+    page_blocks(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 20
+
+
+def test_copies_of_a_page_count_once(spark):
+    text = "A page of its own that can be read under three addresses of one host"
+    path = scratch_path(spark, "copied-pages")
+    spark.createDataFrame([(k, f"http://h/{k}", f"<p>{text}</p>") for k in range(3)], "page_id long, url string, html string").write.parquet(path)
+    assert [r.text for r in main_text(spark.read.parquet(path)).collect()] == [text] * 3
+
+
 def test_pages_without_article_lose_what_their_site_repeats(spark):
     rng = random.Random(2)
     own = [" ".join(f"u{rng.randrange(10**6)}" for _ in range(12)) for _ in range(6)]
