@@ -62,3 +62,15 @@ def components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
         if seen == before:
             break
     return state.select("node", F.col("low").alias("component"))
+
+
+def name_classes(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``component_id``, the smallest ``id`` of the class; null ids count only where there is no other.
+
+    ``component`` is the ``row_key`` of one row of the class. Rows that are a class of their own do not move far:
+    only classes with several rows are summed up.
+    """
+    others = rows.where("component <> row_key").groupBy("component").agg(F.min("id").alias("least"))
+    first = rows.select(F.col("row_key").alias("component"), F.col("id").alias("own"))
+    least = others.join(first, "component").select("component", F.least("least", "own").alias("least"))
+    return rows.join(least, "component", "left").withColumn("component_id", F.coalesce("least", "id")).drop("least")

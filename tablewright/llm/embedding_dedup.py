@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.components import components
+from tablewright.llm.components import components, name_classes
 from tablewright.llm.shingles import mix
-from tablewright.llm.vectors import comparable_vectors, matrix
+from tablewright.llm.vectors import comparable_vectors, is_comparable, matrix
 from tablewright.sources.files import read_table
 from tablewright.sources.tables import ScratchTables
 
@@ -130,11 +130,12 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
 
     Vectors that are null, zero or hold null or non-finite components have no links; vectors are
     compared with those of their own length. No link is reported below ``cosine``. Of pairs exactly at
-    it a share of 0.99 is found. Other columns are ignored.
+    it a share of 0.99 is found. Each row counts for itself, so ids may be null or repeat; a class without any
+    id has a null ``component_id``. Other columns are ignored.
     """
     scratch = ScratchTables(rows.sparkSession)
-    every = comparable_vectors(rows, id_col, vector_col)
-    same = scratch.write(every.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    every = comparable_vectors(rows, id_col, vector_col).withColumn("row_key", F.monotonically_increasing_id())
+    same = scratch.write(every.groupBy("vector").agg(F.min("row_key").alias("id"), F.min("id").alias("least"), F.count("*").alias("copies")), "distinct-vectors")
     plan = Projections(same.count(), cosine)
     kind = same.schema["vector"].dataType.simpleString()
 
@@ -147,7 +148,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
                 lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, plan.sorts), pa.int32()), pa.array(x.ravel())) for x in (cells, line)]
                 yield pa.record_batch([*part.columns, *lists], ["vector", "id", "copies", "cells", "line"])
 
-    placed = scratch.write(same.mapInArrow(place, f"vector {kind}, id long, copies long, cells array<int>, line array<float>"), "projections")
+    placed = scratch.write(same.select("vector", "id", "copies").mapInArrow(place, f"vector {kind}, id long, copies long, cells array<int>, line array<float>"), "projections")
     cut = placed.select("id", F.size("vector").alias("dim"), F.posexplode("cells").alias("sort", "cell"))
     full = cut.groupBy("dim", "sort", "cell").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / CELL_ROWS).cast("int"))
     dealt = cut.join(full, ["dim", "sort", "cell"]).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -162,11 +163,14 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("links"))
     classes = components(found.where("a <> b").select("a", "b"), scratch)
     known = (same.join(counts, "id", "left").join(classes, same.id == classes.node, "left")
-             .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    linked = every.join(known, "vector").select("id", "n_links", "component_id")
-    ids = rows.select(F.col(id_col).cast("long").alias("id"))
-    out = ids.join(linked, "id", "left").select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-    return out.withColumn("kept", F.col(id_col) == F.col("component_id"))
+             .select("vector", F.col("id").alias("row_key"), F.col("least").alias("id"), F.coalesce("component", "id").alias("component"),
+                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    known = name_classes(scratch.write(known, "vector-classes")).select("vector", "n_links", "component_id")
+    linked = every.select("id", "vector").join(known, "vector").select("id", "n_links", "component_id")
+    own = F.col(id_col).cast("long")
+    alone = rows.where(~is_comparable(vector_col)).select(own.alias("id"), F.lit(0).cast("long").alias("n_links"), own.alias("component_id"))
+    out = linked.unionAll(alone).withColumnRenamed("id", id_col)
+    return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,7 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFra
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int")
     drawn = plan.dropDuplicates([id_col]).where(times > 0).select(F.col(id_col).alias("_drawn"), F.explode(F.sequence(F.lit(1), times)).alias("_time"), "shards")
     drawn = drawn.select("_drawn", "_time", F.coalesce(F.get("shards", F.col("_time") - 1), F.lit(0)).alias("_shard"))
-    mixed = docs.join(drawn, docs[id_col] == drawn["_drawn"])
+    mixed = docs.join(drawn, docs[id_col].eqNullSafe(drawn["_drawn"]))
     return mixed.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_drawn", "_time")).select(*[docs[c] for c in docs.columns])
 
 

@@ -90,20 +90,20 @@ class PrefixForest:
 
 def _search(rows: pa.Table, k: int) -> pa.Table:
     """Nearest rows of one shard for one block of queries."""
-    asks = rows["asks"].to_numpy(zero_copy_only=False)
+    asks = rows["ask"].is_valid().to_numpy(zero_copy_only=False)
     index, queries = rows.filter(pa.array(~asks)), rows.filter(pa.array(asks))
     out = []
     if len(index) and len(queries):
         forest, ids, wanted = PrefixForest(matrix(index["vector"])), index["id"].to_numpy(), None
-        asked, query_ids = matrix(queries["vector"]), queries["id"].to_numpy()
+        asked, query_ids, asks = matrix(queries["vector"]), queries["id"].to_numpy(), queries["ask"].to_numpy()
         wanted = forest.wanted(k)
-        for query_id, query, found in zip(query_ids, asked, forest.search(asked, k + 1, wanted), strict=True):
+        for ask, query_id, query, found in zip(asks, query_ids, asked, forest.search(asked, k + 1, wanted), strict=True):
             found = found[ids[found] != query_id]
             far = np.sqrt(((forest.vectors[found] - query) ** 2).sum(1))
             best = np.lexsort((ids[found], far))[:k]
-            out += [(query_id, i, d) for i, d in zip(ids[found[best]], far[best], strict=True)]
-    columns = zip(*out, strict=True) if out else ([], [], [])
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
+            out += [(ask, query_id, i, d) for i, d in zip(ids[found[best]], far[best], strict=True)]
+    columns = zip(*out, strict=True) if out else ([], [], [], [])
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)], ["ask", "query_id", "vec_id", "score"])
 
 
 def nearest_vectors(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 10) -> DataFrame:
@@ -112,16 +112,17 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, id_col: str = "vec_id",
     A query never finds the row with its own id. Equal distances rank by the smaller id. Vectors that are
     null, zero or hold null or non-finite components take no part, and vectors are compared with those
     of their own length. Index rows are dealt to shards and queries to blocks; each shard keeps only its
-    ``k`` best for a query. Other columns are ignored.
+    ``k`` best for a query. Rows and queries count one by one, also where ids repeat: each query row has ranks
+    of its own. Those with a null id take no part. Other columns are ignored.
     """
-    index, asked = comparable_vectors(rows, id_col, vector_col), comparable_vectors(queries, id_col, vector_col)
+    index, asked = (comparable_vectors(x, id_col, vector_col).where(F.col("id").isNotNull()) for x in (rows, queries))
     shards, blocks = max(1, -(-index.count() // SHARD_ROWS)), max(1, -(-asked.count() // BLOCK_QUERIES))
     place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = (index.withColumn("shard", place(shards)).withColumn("block", every(blocks)).withColumn("asks", F.lit(False))
-             .unionByName(asked.withColumn("block", place(blocks)).withColumn("shard", every(shards)).withColumn("asks", F.lit(True))))
-    found = dealt.groupBy("dim", "shard", "block").applyInArrow(lambda t: _search(t, k), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    dealt = (index.withColumn("shard", place(shards)).withColumn("block", every(blocks)).withColumn("ask", F.lit(None).cast("long"))
+             .unionByName(asked.withColumn("block", place(blocks)).withColumn("ask", F.monotonically_increasing_id()).withColumn("shard", every(shards))))
+    found = dealt.groupBy("dim", "shard", "block").applyInArrow(lambda t: _search(t, k), "ask long, query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("ask").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.components import components
+from tablewright.llm.components import components, name_classes
 from tablewright.llm.shared_shingles import shared_shingles
 from tablewright.sources.files import read_table
 from tablewright.sources.tables import ScratchTables
@@ -86,9 +86,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     words is one n-gram. A null or empty text, or one without words, has no n-grams and no links.
     Texts with equal sets are linked, and only one of them takes part in the join. Other columns of
     ``docs`` are ignored, whatever their names. An empty table gives an empty result.
+    Each row counts for itself, so ids may be null or repeat; a class without any id has a null ``component_id``.
+    ``docs`` must come from files or a written table, so that a task that runs again sees the same rows.
     """
     scratch = ScratchTables(docs.sparkSession)
-    every = scratch.write(shared_shingles(docs, id_col, text_col, width, percent), "shingle-sets")
+    rows = docs.select(F.monotonically_increasing_id().alias("row_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    every = scratch.write(shared_shingles(rows, "row_key", "text", width, percent), "shingle-sets")
     key = ["set_key", "n_shingles"]
     one = every.where(F.size("shared") > 0).groupBy(*key).agg(F.min("doc_id").alias("doc_id"))
     parts = F.array(*[F.expr(f"size(filter(shared, x -> x % {SUFFIX_PARTS} = {k}))") for k in range(SUFFIX_PARTS)])
@@ -104,8 +107,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     final = components(classes.toDF("a", "b").unionAll(rest), scratch)
 
     same = one.join(final, one.doc_id == final.node, "left").select(*key, F.coalesce("component", "doc_id").alias("component"))
-    out = every.select("doc_id", *key).join(same, key, "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    out = every.select(F.col("doc_id").alias("row_key"), *key).join(same, key, "left")
+    out = out.select("row_key", "n_shingles", F.coalesce("component", "row_key").alias("component")).join(rows.select("row_key", "id"), "row_key")
+    classes = name_classes(scratch.write(out, "text-classes"))
+    scratch.drop(every, sets, postings)
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

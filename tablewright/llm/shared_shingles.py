@@ -21,7 +21,7 @@ from tablewright.llm.shingles import ID_BITS, Shingler, mix
 BATCH_SHINGLES = 3_000_000
 #: Text bytes that one hash range stands for; the number of ranges follows the corpus.
 RANGE_BYTES = 4 << 20
-MIN_RANGES, MAX_RANGES = 256, 1 << 16
+MIN_RANGES = 256
 
 _DEALT = "part long, batch long, texts binary, low binary, high binary, extra binary"
 _SETS = "doc_id long, n_shingles long, set_key long, shared array<long>"
@@ -43,7 +43,7 @@ def _deal(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Iterato
         set_keys = sums[ends] - sums[ends - n]
         batch = int(mix(np.array([len(doc)], np.uint64) + mix(doc.astype(np.uint64)).sum())[0] >> np.uint64(1))
         shift = np.uint64(ID_BITS - (ranges.bit_length() - 1))
-        place = (x >> shift).astype(np.uint16)
+        place = (x >> shift).astype(np.min_scalar_type(ranges - 1))
         order = np.argsort(place, kind="stable")
         text = np.repeat(np.arange(len(doc), dtype=np.uint32), n)[order]
         x, cuts = x[order] & ((np.uint64(1) << shift) - np.uint64(1)), np.searchsorted(place[order], np.arange(ranges + 1))
@@ -119,11 +119,11 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, width: int, per
 
     ``shared`` lists the text's shingles that other texts have too, rarest first (ties by id: one
     order for the whole corpus). It is empty where they are less than ``percent`` of the set, since
-    such a text has no partner. ``docs`` must come from files or a written table, so that a task
+    such a text has no partner. Ids are unique and not null. ``docs`` must come from files or a written table, so that a task
     that runs again sees the same rows.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    ranges = min(MAX_RANGES, max(MIN_RANGES, 1 << (size // RANGE_BYTES).bit_length()))
+    ranges = max(MIN_RANGES, 1 << (size // RANGE_BYTES).bit_length())
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     dealt = rows.mapInArrow(lambda batches: _deal(batches, width, ranges), _DEALT)
     repeated = dealt.groupBy("part").applyInArrow(lambda key, table: _keep_shared(key, table, ranges), _DEALT)

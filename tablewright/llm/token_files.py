@@ -38,6 +38,8 @@ MAGIC, _HEAD = b"TWID", "<4sIQQ"
 _HEAD_BYTES = struct.calcsize(_HEAD)
 #: Text characters behind one record, and records in one file: files stay near 50 MB.
 RECORD_CHARS, FILE_RECORDS = 1 << 21, 32
+#: Stands for a null document id in files.
+NO_ID = -(1 << 63)
 
 
 def bits_for(vocabulary: int) -> int:
@@ -88,14 +90,15 @@ def read_records(file: bytes) -> Iterator[tuple[int, np.ndarray]]:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the ids to ``path`` in ascending order of the id column.
 
-    A null or empty text is written as ``end_id`` alone; rows with equal ids stay next to each other.
+    A null or empty text is written as ``end_id`` alone; rows with equal ids stay next to each other, and
+    those with a null id come first, as NO_ID.
     The files go through Spark's own writer, so a task that is run again leaves no second copy.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TextCodec(tokenizer)
         bits = bits_for(max(codec.vocabulary, end_id + 1))
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+            doc_ids, texts = batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(1).to_pylist()
             for start, end in blocks(np.array([len(t or "") + 1 for t in texts]), RECORD_CHARS):
                 ids, n = codec.encode(texts[start:end])
                 ids = np.insert(ids, np.cumsum(n), end_id)
@@ -108,17 +111,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the files in ``path``: ``doc_id``, ``n_tokens``, ``ids_crc32``, its ``place`` in
-    its file, the ids ``before`` it there, and ``first_id``, the first document of the file."""
+    its file, the ids ``before`` it there, and ``file``, the first document and the name of the file. Files
+    sort by it as they follow one another."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column(0):
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 rows = [(doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in read_records(content.as_py())]
                 if rows:
                     doc_ids, n, crc = (np.array(c, np.int64) for c in zip(*rows, strict=True))
-                    yield pa.record_batch({"doc_id": doc_ids, "n_tokens": n, "ids_crc32": crc, "place": np.arange(len(n)), "before": np.cumsum(n) - n, "first_id": np.full(len(n), doc_ids[0])})
+                    file = pa.StructArray.from_arrays([pa.array(np.full(len(n), doc_ids[0])), pa.array([name.rsplit("/", 1)[-1]] * len(n))], ["first_id", "name"])
+                    yield pa.record_batch({"doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID), "n_tokens": n, "ids_crc32": crc, "place": np.arange(len(n)), "before": np.cumsum(n) - n, "file": file})
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, place long, before long, first_id long")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return files.mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, place long, before long, file struct<first_id: long, name: string>")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,6 +131,6 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     read = ScratchTables(spark).write(read_token_files(spark, path), "token-index")
-    files = read.groupBy("first_id").agg(F.sum("n_tokens").alias("ids"))
-    files = files.select("first_id", (F.sum("ids").over(Window.orderBy("first_id")) - F.col("ids")).alias("earlier"))
-    return read.join(files, "first_id").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    files = read.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
+    files = files.select("file", (F.sum("ids").over(Window.orderBy("file")) - F.col("ids")).alias("earlier"))
+    return read.join(files, "file").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
