@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import drop_near_copies, encode, mix_sources
 from tablewright.llm.boosted_trees import fit
 from tablewright.llm.bpe import TextCodec, encode_texts, word_tokenizer
+from tablewright.llm.host_suffixes import PASSAGE, REPEATED_ON, page_tokens, repeated_places
 from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS
 from tablewright.llm.licence_scan import LicenceScanner, scan_licences
 from tablewright.llm.mixing import mix_documents, mix_plan, split_quotas
@@ -24,6 +25,7 @@ from tablewright.llm.quality import fit_quality, score_quality
 from tablewright.llm.token_files import pack, read_records, read_token_files, unpack, write_record, write_token_files
 from tablewright.llm.toxicity import Deobfuscator, count_characters, fit_toxicity, score_toxicity
 from tablewright.session import scratch_path
+from tablewright.sources.tables import ScratchTables
 
 ODD_TEXTS = [None, "", "  \n ", "one", "One  two\tthree", "a\x0bb", "é café ΣΑΣ", "<|endoftext|> x", "x \n y", "日本語 🙂", "tail ", "a" * 5000]
 
@@ -293,6 +295,25 @@ def test_broken_pages_take_linear_time(tag):
     assert time.process_time() - start < 20
 
 
+def test_suffix_array_finds_what_comparing_all_passages_finds(spark):
+    rng = random.Random(8)
+    shared = [" ".join(rng.choices("abcdefghij", k=rng.randint(6, 30))) for _ in range(6)]
+    pages = [("hk"[k % 2], [" ".join(rng.choices("abcdefghij", k=5)), *rng.choices(shared, k=3)]) for k in range(60)]
+    pages += [("h", ["only copies of one page have this passage of more than eight words"])] * 9 + [("h", []), ("h", ["short"])]
+    tokens = [[t for block in page_tokens(blocks) for t in block] for _, blocks in pages]
+    passages = [[(host, *codes[k:k + PASSAGE]) for k in range(len(codes) - PASSAGE + 1)] for (host, _), codes in zip(pages, tokens, strict=True)]
+    on = {}
+    for codes, here in zip(tokens, passages, strict=True):
+        for passage in here:
+            on.setdefault(passage, set()).add(tuple(codes))
+    expected = {k: places for k, here in enumerate(passages) if (places := [at for at, p in enumerate(here) if len(on[p]) >= REPEATED_ON])}
+    frame = spark.createDataFrame([(k, *page) for k, page in enumerate(pages)], "page long, host string, blocks array<string>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # passages reach over many batches
+    found = {r.page: sorted(r.places) for r in repeated_places(frame, ScratchTables(spark)).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == expected
+
+
 def test_copies_of_a_page_count_once(spark):
     text = "A page of its own that can be read under three addresses of one host"
     path = scratch_path(spark, "copied-pages")
