@@ -6,12 +6,14 @@ job restarts where it left off: no file is read twice and none is skipped.
 
 Cleaning as a stream. The batch rule -- drop every row whose trip key occurs
 more than once among the complete rows -- means a row published earlier must
-be withdrawn when a later row repeats its key. Complete rows are appended to a
-log as they land. Streaming state holds only each trip key and how often it was
-seen; the keys seen more than once are published beside the log, one folder per
-batch. The table is the log without those keys. Rows with a missing property go
-to a quarantine folder. All files are written exactly once: a batch replayed
-after a failure writes the same folder again.
+be withdrawn when a later row repeats its key. Streaming state holds each trip
+key, how often it was seen and its first row. Every batch writes the rows whose
+key is new and unrepeated, beside the keys that are repeated, and then one marker
+that publishes both. The table is the published
+rows without the published repeated keys, so a reader sees whole batches only,
+also while one is being written. A batch replayed after a failure writes the
+same folder again unless its marker stands. Rows with a missing property go
+to a quarantine folder.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablewright.operators.cleaning import any_missing
@@ -28,8 +29,8 @@ from tablewright.plans.trips import DEFAULT_KIND, PUBLISHED_ORDER, TRIP_KEY
 from tablewright.session import scratch_path
 from tablewright.sources.files import read_files, write_files
 
-#: Folders of the cleaned table: all complete rows, and the keys seen more than once.
-ROWS, REPEATED = "rows", "repeated"
+#: Folders of the cleaned table: what each batch found for its keys, and the batches to be read.
+KEYS, PUBLISHED = "keys", "published"
 
 
 def _stream(spark: SparkSession, source: str, schema: StructType,
@@ -74,32 +75,46 @@ def run_trip_cleaning(spark: SparkSession, source: str, schema: StructType, targ
     rows = _stream(spark, source, schema, max_files_per_trigger).where(F.col("kind") == F.lit(kind))
     rows = rows.select(*props)
 
-    def append(kept: DataFrame, folder: str, name: str) -> StreamingQuery:
-        return (kept.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start(folder))
-
     def publish(changed: DataFrame, batch_id: int) -> None:
-        repeated = changed.where("count > 1").select(*key)
-        repeated.write.mode("overwrite").parquet(f"{target}/{REPEATED}/batch={batch_id}")
-
-    complete = rows.where(~any_missing(rows, props))
-    queries = [append(rows.where(any_missing(rows, props)), quarantine, "quarantine"),
-               append(complete, f"{target}/{ROWS}", "rows"),
-               complete.groupBy(*key).count().writeStream.outputMode("update").foreachBatch(publish)
-               .option("checkpointLocation", f"{checkpoint}/keys").trigger(availableNow=True).start()]
+        if batch_id <= _last_published(spark, target):
+            changed.write.format("noop").mode("overwrite").save()  # only brings the state up to date
+            return
+        alone = F.col("count") == 1
+        columns = [F.col(p) if p in key else F.when(alone, F.col(f"others.{p}")).alias(p) for p in props]
+        changed.select(*columns, F.when(alone, 0).otherwise(1).alias("repeated")).write.mode("overwrite").partitionBy("repeated").parquet(f"{target}/{KEYS}/batch={batch_id}")
+        _mark_published(spark, target, batch_id)
+
+    # An empty batch gives the table its columns before any row lands.
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{target}/{KEYS}/batch=-1/repeated=0")
+    _mark_published(spark, target, -1)
+    others = F.struct(*[p for p in props if p not in key])
+    seen = rows.where(~any_missing(rows, props)).groupBy(*key).agg(F.count(F.lit(1)).alias("count"), F.first(others).alias("others"))
+    queries = [(rows.where(any_missing(rows, props)).writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start(quarantine)),
+               (seen.writeStream.outputMode("update").foreachBatch(publish)
+                .option("checkpointLocation", f"{checkpoint}/rows").trigger(availableNow=True).start())]
     for query in queries:
         query.awaitTermination()
 
 
+def _mark_published(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Publish everything up to a batch by one small file, which appears as a whole or not at all."""
+    spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(f"{target}/{PUBLISHED}")
+
+
+def _last_published(spark: SparkSession, target: str) -> int:
+    return read_files(spark, f"{target}/{PUBLISHED}", schema="batch long").agg(F.max("batch")).first()[0]
+
+
 def read_cleaned(spark: SparkSession, target: str, key: Sequence[str] = TRIP_KEY) -> DataFrame:
-    """The cleaned table published by :func:`run_trip_cleaning`: logged rows whose key was seen once.
+    """The cleaned table as of the last batch that :func:`run_trip_cleaning` published.
 
     Repeated keys are read from files, so the planner broadcasts them when their size is under the
     broadcast limit and shuffles both sides otherwise.
     """
-    rows = read_files(spark, f"{target}/{ROWS}")
-    repeated = read_files(spark, f"{target}/{REPEATED}", schema=rows.select(*key).schema)
-    return rows.join(repeated, list(key), "left_anti").select(*rows.columns)
+    seen = read_files(spark, f"{target}/{KEYS}").where(F.col("batch") <= _last_published(spark, target))
+    rows = seen.where("repeated = 0").drop("batch", "repeated")
+    return rows.join(seen.where("repeated = 1").select(*key), list(key), "left_anti").select(*rows.columns)
 
 
 # ---------------------------------------------------------------- queries over a table folder

@@ -11,7 +11,7 @@ from tablewright.plans.warehouse import FACT_SCHEMA
 from tablewright.session import scratch_path
 from tablewright.sources.files import read_files
 from tablewright.streaming.indicator_stream import read_fact_table, run_incremental_load
-from tablewright.streaming.trip_stream import read_cleaned, run_trip_cleaning, run_trip_counts
+from tablewright.streaming.trip_stream import PUBLISHED, read_cleaned, run_trip_cleaning, run_trip_counts
 
 NAMES = [f.split(" ")[0] for f in trips.TRIP_ENTITY_SCHEMA.split(", ")]
 
@@ -65,6 +65,34 @@ def test_stream_cleaning_withdraws_repeated_keys_across_restarts(spark):
     assert sorted(map(tuple, read_cleaned(spark, target).collect())) == got
 
 
+def test_readers_see_whole_batches_only(spark):
+    landing, target = scratch_path(spark, "landing_whole"), scratch_path(spark, "stream_whole")
+    schema = spark.createDataFrame([], trips.TRIP_ENTITY_SCHEMA).schema
+    run = lambda: run_trip_cleaning(spark, landing + "/*/*.parquet", schema, target, target + "_ck", target + "_q")
+    fares = lambda: sorted(r.fare_amount for r in read_cleaned(spark, target).collect())
+    _land(spark, landing, "a", [_entity(1, "7"), _entity(2, "8")])
+    run()
+    before = set(os.listdir(f"{target}/{PUBLISHED}".replace("file:", "")))
+    _land(spark, landing, "b", [_entity(3, "7"), _entity(4, "9")])
+    run()
+    assert fares() == ["8", "9"]
+
+    # As a reader sees it, and as a stopped job leaves it, before the second batch's marker is written.
+    folder = f"{target}/{PUBLISHED}".replace("file:", "")
+    for name in set(os.listdir(folder)) - before:
+        os.remove(os.path.join(folder, name))
+    assert fares() == ["7", "8"]
+    commits = os.path.join((target + "_ck").replace("file:", ""), "rows", "commits")
+    for _ in range(2):  # The second time the marker stands, and only the progress is lost.
+        for name in ("1", ".1.crc"):
+            os.remove(os.path.join(commits, name))
+        run()
+        assert fares() == ["8", "9"]
+    _land(spark, landing, "c", [_entity(5, "9"), _entity(6, "10")])
+    run()
+    assert fares() == ["10", "8"]
+
+
 def test_stream_counts_survive_restarts(spark):
     landing = scratch_path(spark, "landing_counts")
     target = scratch_path(spark, "stream_counts")
