@@ -16,7 +16,7 @@ from corpus_pipeline import drop_near_copies, encode, mix_sources
 from tablewright.llm.boosted_trees import fit
 from tablewright.llm.bpe import TextCodec, encode_texts, word_tokenizer
 from tablewright.llm.host_suffixes import PASSAGE, REPEATED_ON, page_tokens, repeated_places
-from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS
+from tablewright.llm.licence_rules import CREATIVE_COMMONS, CREATIVE_COMMONS_PHRASES, CREATIVE_COMMONS_VERSIONS, gnu_notices, licence_names
 from tablewright.llm.licence_scan import LicenceScanner, scan_licences
 from tablewright.llm.mixing import mix_documents, mix_plan, split_quotas
 from tablewright.llm.ngram_join import near_duplicate_classes
@@ -225,12 +225,22 @@ FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
 ISC = """Permission to use, copy, modify, and/or distribute this software for any
 purpose with or without fee is hereby granted, provided that the above
 copyright notice and this permission notice appear in all copies."""
+MPL_2 = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0."""
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License."""
 
 
 @pytest.mark.parametrize(("licence", "notice"), [("GPL-2.0", GPL_2), ("GPL-3.0", GPL_3), ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3),
-                                                 ("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE)])
+                                                 ("MIT", MIT), ("ISC", ISC), ("Apache-2.0", APACHE),
+                                                 ("MPL-2.0", MPL_2), ("Zlib", ZLIB)])
 def test_published_notices_are_recognised_whole(licence, notice):
     commented = "\n".join(f"# {line}".rstrip() for line in f"Copyright 2020 A. Writer\n\n{notice}\n\nimport os".split("\n"))
     for text in (notice, f"Some words.\n\n{notice} More words.", commented, notice.replace("1. ", "1) ").replace("2. ", "(b) ")):
@@ -239,6 +249,38 @@ def test_published_notices_are_recognised_whole(licence, notice):
         assert text[found[0][1]:found[0][2]].split()[-1] == notice.split()[-1]
 
 
+@pytest.mark.parametrize(("text", "licences"), [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("Distributed under the GNU Lesser General Public License, version 2.1 or later.", ["LGPL-2.1"]),
+    ("Released under the LGPLv3.", ["LGPL-3.0"]),
+    ("The tool is available under the terms of the GNU GPL v3.0 (GPLv3).", ["GPL-3.0"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("# A. Writer\n# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0\nimport os", ["GPL-2.0"]),
+    ("/* SPDX-License-Identifier: (BSD-3-Clause OR Apache-2.0) */", ["BSD-3-Clause", "Apache-2.0"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("Licensed under MIT rules of conduct.", []),
+    ("The data were released under pressure. MIT is a university.", []),
+    ("He was licensed under the Apache chief.", []),
+])
+def test_mentions_name_their_licences(text, licences):
+    found = LicenceScanner().scan(text)
+    assert [x for x, _, _ in found] == licences
+    assert all(0 <= a < b <= len(text) for _, a, b in found)
+
+
+def test_every_licence_is_found_by_each_of_its_names():
+    scanner = LicenceScanner()
+    for name, licence in licence_names().items():
+        for text in (f"Released under the {name}.", f"This work is licensed under {name} License"):
+            assert scanner.scan(text) == [(licence, 0, len(text))]
+    for notice, licence in gnu_notices().items():
+        assert scanner.scan(notice) == [(licence, 0, len(notice))]
+
+
 def test_every_creative_commons_phrase_is_recognised_alone():
     scanner = LicenceScanner()
     for licence, version, phrase in product(CREATIVE_COMMONS, CREATIVE_COMMONS_VERSIONS, CREATIVE_COMMONS_PHRASES):
