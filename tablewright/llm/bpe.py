@@ -2,10 +2,11 @@
 
 A merge can be undone only by an earlier merge that takes its right part, which in turn can be
 undone only by a still earlier one further right. Ranks fall along such a chain, so the merge list
-itself bounds how far ahead of a token the text can matter. With that many symbols read beyond it, a
-token is final and leaves the buffer: memory stays constant however long a run of letters is.
+itself bounds how far ahead of a token the text can matter. Every word is read through a window: a token
+leaves it once the word has ended or that many symbols beyond the token have been read.
 
-Texts are cut into words first, and each different word of a task is encoded once, many at a time.
+Long texts are read and decoded part by part, so the working memory depends on neither the length of a text
+nor that of a word. Many words are in the works at once, and a task remembers the tokens of those it has met.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Different words that a task remembers; it starts afresh beyond them.
 REMEMBERED_WORDS = 600_000
-#: Text characters encoded at a time.
-PIECE_CHARS = 1 << 21
+#: Text characters encoded at a time, and characters or ids of one text that are read at a time.
+PIECE_CHARS, PART = 1 << 21, 1 << 16
+#: Where a text can be parted: no token holds what is before and what is after.
+_PART_END = regex.compile(r"(?<=\S)[ \n]")
 _NONE = np.iinfo(np.int64).max
 #: Non-characters that mark a word without a space before it, and a special token.
 _BARE, _SPECIAL = "﷐", "﷑"
@@ -130,31 +133,38 @@ class Merges:
         back = np.argsort(rows)
         return take(flat, place[back], lengths), lengths
 
+    def transduce(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of many words, given as bytes one after another, and how many each word has.
 
-class Transducer:
-    """Encodes one run of bytes fed in parts, and gives tokens out as soon as they are final."""
-
-    def __init__(self, merges: Merges):
-        self._merges, self._held = merges, np.empty(0, np.int64)
-
-    def feed(self, data: bytes) -> np.ndarray:
-        """The tokens that no later byte can change."""
-        self._held = np.concatenate([self._held, self._merges.inner[np.frombuffer(data, np.uint8)]])
-        out = []
-        while len(self._held) > 2 * self._merges.lookahead:
-            window = self._held[:2 * self._merges.lookahead + 1]
-            tokens, _ = self._merges.merge(window.copy(), np.array([len(window)]))
-            ends = np.cumsum(self._merges.size[tokens])
-            final = int(np.searchsorted(ends, len(window) - self._merges.lookahead, side="right"))
-            out.append(tokens[:final])
-            self._held = self._held[ends[final - 1]:]
-        return np.concatenate(out) if out else np.empty(0, np.int64)
-
-    def finish(self, last: int) -> np.ndarray:
-        """The remaining tokens; ``last`` is the run's final byte, which may carry an end-of-word mark."""
-        self._held[-1] = self._merges.final[last]
-        tokens, _ = self._merges.merge(self._held.copy(), np.array([len(self._held)]))
-        return tokens
+        Each round reads one window of every unfinished word and gives out the tokens that no later byte can change.
+        """
+        ends, row, out = np.cumsum(sizes), np.arange(len(sizes)), [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        at = ends - sizes
+        while len(row):
+            size = np.minimum(ends[row] - at[row], 2 * self.lookahead + 1)
+            part, last, over = take(data, at[row], size), np.cumsum(size) - 1, at[row] + size == ends[row]
+            symbols = self.inner[part]
+            symbols[last[over]] = self.final[part[last[over]]]
+            tokens, n = self.merge(symbols, size)
+            if len(out) == 1 and over.all():
+                return tokens, n
+            owner, width = np.repeat(np.arange(len(row)), n), self.size[tokens]
+            read = np.cumsum(width) - np.repeat(np.cumsum(size) - size, n)
+            stable = over[owner] | (read <= (size - self.lookahead)[owner])
+            out.append((row[owner[stable]], tokens[stable]))
+            at[row] += np.bincount(owner[stable], width[stable], len(row)).astype(np.int64)
+            row = row[~over]
+        rows, tokens = map(np.concatenate, zip(*out, strict=True))
+        return tokens[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(sizes))
+
+
+def text_parts(text: str) -> Iterator[str]:
+    """A text in parts that can be encoded one by one, each cut at the first white space after ``PART`` characters."""
+    start = 0
+    while len(text) - start > PART and (end := _PART_END.search(text, start + PART)):
+        yield text[start:end.start()]
+        start = end.start()
+    yield text[start:] if start else text
 
 
 class _Words(dict):
@@ -248,36 +258,33 @@ class TextCodec:
         else:
             encoded = [p.encode("utf-8", "replace") for p in pieces]
             sizes, data = np.array([len(x) for x in encoded], np.int64), np.frombuffer(b"".join(encoded), np.uint8)
-        long = sizes > 2 * self.merges.lookahead
-        long[special] = True
-        short = data[np.repeat(~long, sizes)] if long.any() else data
-        symbols, ends = self.merges.inner[short], np.cumsum(sizes[~long]) - 1
-        symbols[ends] = self.merges.final[short[ends]]
-        lengths = np.zeros(len(pieces), np.int64)
-        ids, lengths[~long] = self.merges.merge(symbols, sizes[~long])
-        if long.any():
-            starts = np.cumsum(lengths) - lengths
-            rows = [ids[s:s + n] for s, n in zip(starts, lengths, strict=True)]
-            for k in np.flatnonzero(long):
-                rows[k] = np.array([self._special[pieces[k][1:]]]) if pieces[k][:1] == _SPECIAL else self._stream(pieces[k].encode("utf-8", "replace"))
-                lengths[k] = len(rows[k])
-            ids = np.concatenate(rows)
+        plain, lengths = np.ones(len(pieces), bool), np.ones(len(pieces), np.int64)
+        plain[special] = False
+        ids, lengths[plain] = self.merges.transduce(data[np.repeat(plain, sizes)] if special else data, sizes[plain])
+        if special:
+            places = (np.cumsum(lengths) - lengths)[special] - np.arange(len(special))
+            ids = np.insert(ids, places, [self._special[pieces[k][1:]] for k in special])
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
         self._starts = np.concatenate([self._starts, len(self._ids) + ends[:-1]])
         self._lengths = np.concatenate([self._lengths, np.diff(ends)])
         self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
         self._odd = np.concatenate([self._odd, odd])
 
-    def _stream(self, data: bytes) -> np.ndarray:
-        transducer, step = Transducer(self.merges), 4 * self.merges.lookahead
-        out = [transducer.feed(data[k:k + step]) for k in range(0, len(data), step)]
-        return np.concatenate([*out, transducer.finish(data[-1])])
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and how many each text has."""
+        parts, owner = [], []
+        for k, text in enumerate(texts):
+            for part in text_parts(text or ""):
+                parts.append(part)
+                owner.append(k)
+        done = [self._encode(parts[a:b]) for a, b in blocks(np.array([len(p) + 1 for p in parts], np.int64), PIECE_CHARS)]
+        ids, n = map(np.concatenate, zip((np.empty(0, np.int32), np.empty(0, np.int64)), *done, strict=True))
+        return ids, np.bincount(np.array(owner, np.int64), n, len(texts)).astype(np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        rows = [self._all_words(t) if t else [] for t in texts]
+        rows = [self._all_words(t) for t in texts]
 
         def look_up() -> tuple[np.ndarray, np.ndarray]:
             n = np.array([len(r) for r in rows], np.int64)
@@ -324,7 +331,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 ends = np.concatenate([[0], np.cumsum(n)])
                 columns = {"id": batch.column(0)[start:end], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))}
                 if decode:
-                    columns["decoded"] = pa.array(["".join(codec.decode([ids[a:b]])) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+                    columns["decoded"] = pa.array(["".join(codec.decode(ids[k:min(k + PART, b)] for k in range(a, b, PART))) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
                 yield pa.record_batch(columns)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -77,7 +77,9 @@ def test_encoding_equals_the_library(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     codec, library, rng = TextCodec(path), Tokenizer.from_file(path), random.Random(1)
     runs = ["".join(rng.choices("thisnoa", k=n)) for n in (60, 900, 4000)]
-    texts = [t or "" for t in ODD_TEXTS] + runs
+    odd = [t or "" for t in ODD_TEXTS]
+    long = ["".join(rng.choices([*odd[:-1], *" \n,'", "Word", "it's ", "  ", "e", "\u0301", "<|endoftext|>"], k=60_000)), "the cat " * 40_000, "日本語、" * 30_000]
+    texts = odd + runs + long
     ids, n = codec.encode(texts)
     ends = np.cumsum(n)
     for text, end, size in zip(texts, ends, n, strict=True):
