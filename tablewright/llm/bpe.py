@@ -33,7 +33,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Different words that a task remembers; it starts afresh beyond them.
 REMEMBERED_WORDS = 600_000
 #: Text characters encoded at a time, and characters or ids of one text that are read at a time.
-PIECE_CHARS, PART = 1 << 21, 1 << 16
+PIECE_CHARS, PART = 1 << 19, 1 << 16
 #: Where a text can be parted: no token holds what is before and what is after.
 _PART_END = regex.compile(r"(?<=\S)[ \n]")
 _NONE = np.iinfo(np.int64).max
@@ -142,7 +142,8 @@ class Merges:
         at = ends - sizes
         while len(row):
             size = np.minimum(ends[row] - at[row], 2 * self.lookahead + 1)
-            part, last, over = take(data, at[row], size), np.cumsum(size) - 1, at[row] + size == ends[row]
+            last, over = np.cumsum(size) - 1, at[row] + size == ends[row]
+            part = data if len(out) == 1 and over.all() else take(data, at[row], size)
             symbols = self.inner[part]
             symbols[last[over]] = self.final[part[last[over]]]
             tokens, n = self.merge(symbols, size)
