@@ -137,3 +137,16 @@ def test_incremental_fact_load_collapses_repeats_across_files(spark):
         os.remove(os.path.join(commits, name))
     run_incremental_load(spark, landing, target, target + "_ck")
     assert read_fact_table(spark, target).count() == 3
+
+
+def test_incremental_fact_load_tells_rows_apart_by_their_nulls(spark):
+    """Made-up rows that hold the same values in other columns arrive in separate files."""
+    landing, target = scratch_path(spark, "landing_nulls"), scratch_path(spark, "fact_nulls")
+    os.makedirs(landing.replace("file:", ""))
+    for k, row in enumerate(["Q,,x,C1,1.5,2013", ",Q,x,C1,1.5,2013", "Q,,x,C1,1.5,2013", ",,x,C1,0.0,2013", ",,x,C1,-0.0,2013"]):
+        with open(os.path.join(landing.replace("file:", ""), f"{k}.csv"), "w") as f:
+            f.write("country_name,country_code,indicator_name,indicator_code,value,year\n" + row + "\n")
+        run_incremental_load(spark, landing, target, target + "_ck")
+    rows = read_fact_table(spark, target)
+    assert rows.columns == ["country_name", "country_code", "indicator_name", "indicator_code", "value", "year", "dateYear"]
+    assert sorted((r.country_name or "", r.country_code or "", r.value) for r in rows.collect()) == [("", "", 0.0), ("", "Q", 1.5), ("Q", "", 1.5)]
