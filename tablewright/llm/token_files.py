@@ -22,6 +22,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,12 @@ def read_records(file: bytes) -> Iterator[tuple[int, np.ndarray]]:
         at += length + 1
 
 
+@lru_cache(maxsize=1)
+def _worker_codec(tokenizer: str) -> TextCodec:
+    """The codec of this Python worker, which keeps it and the words it has met from task to task."""
+    return TextCodec(tokenizer)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text, append ``end_id`` and write the ids to ``path`` in ascending order of the id column.
 
@@ -95,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     The files go through Spark's own writer, so a task that is run again leaves no second copy.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TextCodec(tokenizer)
+        codec = _worker_codec(tokenizer)
         bits = bits_for(max(codec.vocabulary, end_id + 1))
         for batch in batches:
             doc_ids, texts = batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(1).to_pylist()
