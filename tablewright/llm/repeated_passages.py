@@ -135,16 +135,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     scratch = ScratchTables(docs.sparkSession)
     texts = docs.select(F.monotonically_increasing_id().alias("row_key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    repeated = repeated_windows(texts.select("row_key", "text"), width)
+    repeated = scratch.write(repeated_windows(texts.select("row_key", "text"), width), "repeated-windows")
     passages = texts.join(repeated, "row_key").select("row_key", "id", "text", "repeated").mapInArrow(lambda x: _cut(x, width), _PASSAGES)
     passages = scratch.write(passages, "passages")
+    scratch.drop(repeated)
 
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "place", "start")).alias("first")
     distinct = passages.groupBy("anchor", "passage").agg(first).repartition("anchor").sortWithinPartitions("anchor", "first")
     found = distinct.select("anchor", "passage", "first.row_key", "first.start").mapInArrow(lambda x: _match(x, width), "row_key long, start int, found array<int>")
+    found = scratch.write(found, "known-windows")
     runs = (passages.select("row_key", "start", "n", F.lit(None).cast("array<int>").alias("found"))
             .unionAll(found.select("row_key", "start", F.lit(0).alias("n"), "found")))
-    runs = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "found")).alias("runs"))
+    runs = scratch.write(runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "found")).alias("runs")), "passage-runs")
+    scratch.drop(passages, found)
     return (texts.join(runs, "row_key", "left").select("id", "text", "runs")
             .mapInArrow(lambda x: _remove(x, width), "doc_id long, n_words long, n_removed long, text string"))
 
