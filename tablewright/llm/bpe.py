@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from tablewright.sources.files import read_table
 #: Split patterns of the two kinds of tokenizer files, as the files' formats define them.
 SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Different words that a task remembers; it starts afresh beyond them.
-REMEMBERED_WORDS = 600_000
+#: Different words that a codec remembers; it starts afresh beyond them. Fewer where decoded texts need room too.
+REMEMBERED_WORDS, REMEMBERED_WITH_TEXTS = 600_000, 150_000
 #: Text characters encoded at a time, and characters or ids of one text that are read at a time.
 PIECE_CHARS, PART = 1 << 19, 1 << 16
 #: Where a text can be parted: no token holds what is before and what is after.
@@ -184,7 +185,8 @@ class _Words(dict):
 class TextCodec:
     """Encodes and decodes whole texts as a byte-level BPE tokenizer file defines it, special tokens included."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+        self._remembered = remembered
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.merges, self._decoder = Merges(spec["model"]), spec.get("decoder")
@@ -283,7 +285,7 @@ class TextCodec:
         return ids, np.bincount(np.array(owner, np.int64), n, len(texts)).astype(np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > REMEMBERED_WORDS:
+        if len(self._words) > self._remembered:
             self._forget()
         rows = [self._all_words(t) for t in texts]
 
@@ -324,11 +326,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TextCodec(tokenizer)
+        codec = TextCodec(tokenizer, REMEMBERED_WITH_TEXTS)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in blocks(np.array([len(t or "") + 1 for t in texts]), PIECE_CHARS):
-                ids, n = codec.encode(texts[start:end])
+            # A batch can hold many megabytes of text, so only one block of it at a time becomes Python strings.
+            sizes = pc.utf8_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            for start, end in blocks(sizes, PIECE_CHARS):
+                ids, n = codec.encode(batch.column(1)[start:end].to_pylist())
                 ends = np.concatenate([[0], np.cumsum(n)])
                 columns = {"id": batch.column(0)[start:end], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))}
                 if decode:

@@ -402,3 +402,13 @@ def test_documents_with_null_or_repeated_ids_are_kept_once(spark):
 def test_encoded_mix_has_the_decoded_text(spark, docs):
     library = Tokenizer.from_file(word_tokenizer())
     assert all(r.decoded == library.decode(r.ids, skip_special_tokens=False) for r in encode(spark, docs, "").collect())
+
+
+def test_codec_that_remembers_few_words():
+    """A codec starts its memory of words afresh beyond its limit, and encodes as one that remembers all."""
+    texts = [" ".join(f"{a}{b}" for b in ("ing", "ed", "er", "est")) for a in ("walk", "talk", "jump", "cook", "paint", "read")]
+    few, all_ = TextCodec(word_tokenizer(), 10), TextCodec(word_tokenizer())
+    for text in texts:
+        assert few.encode([text])[0].tolist() == all_.encode([text])[0].tolist()
+        assert len(few._words) <= 10 + 4
+    assert len(all_._words) == 24
