@@ -4,6 +4,8 @@ The token streams of all pages are one long text, and a row for each token stand
 there. Spark sorts the suffixes by host and following tokens, over as many tasks as they need. Suffixes that begin
 alike are neighbours then, so one look along the array tells which passages several pages share. Longer ones
 show as many passages in a row.
+
+Of articles only whole blocks can be boilerplate, so their array is sparse: it has the suffixes at the starts of blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from tablewright.sources.tables import ScratchTables
 
 #: Tokens by which suffixes are compared, and different pages of a host that a repeated passage must be on.
 PASSAGE, REPEATED_ON = 8, 3
+#: Different articles of a host that a notice must be in, and their least share of all. Articles may quote or repeat each other.
+NOTICE_ON, NOTICE_SHARE = 15, 0.75
 _KEY_BYTES = 8 + 4 * PASSAGE
 
 
@@ -50,8 +54,23 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"page": np.full(n, page, np.int64), "look": np.full(n, look, np.int64), "place": np.arange(n, dtype=np.int32), "key": key})
 
 
+def _block_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block as long as a passage: the page, the place, and the host with the first words and the whole block."""
+    for batch in batches:
+        rows = []
+        for page, look, site, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for place, block in enumerate(text.split("\n\n")):
+                words = block.split(" ", PASSAGE - 2)
+                if len(words) == PASSAGE - 1:
+                    first = b"".join((_code(word) >> 32).to_bytes(4) for word in words[:PASSAGE - 2])
+                    rows.append((page, look, place, site.to_bytes(8, signed=True) + first + blake2b(block.encode(), digest_size=8).digest(), site))
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        kinds = pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()
+        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["page", "look", "place", "key", "site"])
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes whose passage is on enough pages.
+    """Suffixes whose passage is on enough pages, ``least`` of them.
 
     Of a passage at the edge of a batch only a part may be here. Its suffixes keep their key, with the number of
     pages that are new here beside the first, so that its parts can be added up.
@@ -69,14 +88,26 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new_look[1:] = new_key[1:] | (look[1:] != look[:-1])
         new_look[0] = last != (keys[0].tobytes(), look[0])
         last = keys[-1].tobytes(), look[-1]
-        begin = np.flatnonzero(new_key)
+        begin, least = np.flatnonzero(new_key), batch.column(4).to_numpy()
         group = np.cumsum(new_key) - 1
         pages = np.add.reduceat(new_look, begin, dtype=np.int64)
         edge = (group == 0) | (group == group[-1])
-        kept = np.flatnonzero(edge | (pages[group] >= REPEATED_ON))
+        kept = np.flatnonzero(edge | (pages[group] >= least))
         added = np.where(new_key & edge, pages[group], 0)[kept]
         parts = pa.array([k.as_py() if e else None for k, e in zip(key.take(pa.array(kept)), edge[kept], strict=True)], pa.binary())
-        yield pa.record_batch([batch.column(0).take(pa.array(kept)), batch.column(2).take(pa.array(kept)), parts, pa.array(added)], ["page", "place", "key", "pages"])
+        yield pa.record_batch([batch.column(0).take(pa.array(kept)), batch.column(2).take(pa.array(kept)), parts, pa.array(added), pa.array(least[kept])],
+                              ["page", "place", "key", "pages", "least"])
+
+
+def _shared_places(suffixes: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """``page`` and ``places``: where the suffixes start whose passage is on ``least`` pages."""
+    # Ranges may end between two pages of a passage, so one that is everywhere spans several tasks.
+    array = suffixes.repartitionByRange("key", "look").sortWithinPartitions("key", "look")
+    found = scratch.write(array.mapInArrow(_neighbours, "page long, place int, key binary, pages long, least long"), "suffix-neighbours")
+    parts = found.where("key IS NOT NULL")
+    whole = parts.groupBy("key").agg(F.sum("pages").alias("pages"), F.max("least").alias("least")).where("pages >= least").select("key")
+    places = found.where("key IS NULL").select("page", "place").unionAll(parts.join(whole, "key", "left_semi").select("page", "place"))
+    return places.groupBy("page").agg(F.collect_list("place").alias("places"))
 
 
 def repeated_places(pages: DataFrame, scratch: ScratchTables) -> DataFrame:
@@ -86,10 +117,17 @@ def repeated_places(pages: DataFrame, scratch: ScratchTables) -> DataFrame:
     """
     looks = pages.select("page", F.xxhash64("blocks").alias("look"), "host", "blocks")
     suffixes = looks.mapInArrow(_suffixes, "page long, look long, place int, key binary")
-    # Ranges may end between two pages of a passage, so one that is everywhere spans several tasks.
-    array = suffixes.repartitionByRange("key", "look").sortWithinPartitions("key", "look")
-    found = scratch.write(array.mapInArrow(_neighbours, "page long, place int, key binary, pages long"), "suffix-neighbours")
-    parts = found.where("key IS NOT NULL")
-    whole = parts.groupBy("key").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= REPEATED_ON).select("key")
-    places = found.where("key IS NULL").select("page", "place").unionAll(parts.join(whole, "key", "left_semi").select("page", "place"))
-    return places.groupBy("page").agg(F.collect_list("place").alias("places"))
+    return _shared_places(suffixes.withColumn("least", F.lit(REPEATED_ON).cast("long")), scratch)
+
+
+def notice_places(articles: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """``page`` and ``places``: the blocks, counted from 0, that nearly all articles of the host have word for word.
+
+    ``articles`` has ``page``, ``host`` and ``text``, blocks joined by an empty line. Copies of an article count as one.
+    Blocks shorter than a passage, such as the headings that all recipes of a site have, are never notices.
+    """
+    looks = articles.select("page", F.xxhash64("text").alias("look"), F.xxhash64("host").alias("site"), "text")
+    least = F.greatest(F.lit(NOTICE_ON), F.ceil(F.count_distinct("look") * NOTICE_SHARE)).cast("long")
+    sites = scratch.write(looks.groupBy("site").agg(least.alias("least")), "site-sizes")
+    starts = looks.mapInArrow(_block_starts, "page long, look long, place int, key binary, site long")
+    return scratch.write(_shared_places(starts.join(sites, "site").drop("site"), scratch), "notices")

@@ -1,10 +1,10 @@
 """Main text of web pages.
 
 Markup settles most of a page: scripts, navigation, adverts, forms, comments and the like are never
-text, and an ``article`` (or ``main``) element holds the text if there is one. On pages without such an
-element, boilerplate is what a site repeats: a suffix array over all pages of a host
-(:mod:`host_suffixes`) shows the passages found on several different pages, and blocks that are mostly made of
-them are removed. Unique runs stay.
+text, and an ``article`` (or ``main``) element holds the text if there is one. Boilerplate without such marks
+is what a site repeats, and a suffix array over all pages of a host (:mod:`host_suffixes`) shows it. From an article,
+the notices go that nearly all articles of the host have; a line that some of them share is text. On pages without an
+article, blocks that are mostly made of passages found on several different pages are removed. Unique runs stay.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.host_suffixes import PASSAGE, page_tokens, repeated_places
+from tablewright.llm.host_suffixes import PASSAGE, notice_places, page_tokens, repeated_places
 from tablewright.sources.files import read_table
 from tablewright.sources.tables import ScratchTables
 
@@ -249,9 +249,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"),
                         F.monotonically_increasing_id().alias("page"))
     read = scratch.write(rows.mapInArrow(run, f"id {kind}, url string, text string, blocks array<string>, page long"), "page-blocks")
-    settled = read.where("text is not null").select("id", "url", "text")
+    read = read.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit("")))
 
-    open_ = read.where("text is null").withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit("")))
+    articles = read.where("text is not null")
+    notices = notice_places(articles.select("page", "host", "text"), scratch)
+    own = F.array_join(F.filter(F.split("text", "\n\n"), lambda _, place: ~F.array_contains("places", place)), "\n\n")
+    settled = articles.join(notices, "page", "left").select("id", "url", F.when(F.col("places").isNull(), F.col("text")).otherwise(own).alias("text"))
+
+    open_ = read.where("text is null")
     repeated = repeated_places(open_.select("page", "host", "blocks"), scratch)
     cleaned = open_.join(repeated, "page", "left").select("id", "url", "blocks", "places").mapInArrow(clean, f"id {kind}, url string, text string")
     return settled.unionAll(cleaned).toDF(id_col, "url", "text")

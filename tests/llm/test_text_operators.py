@@ -376,6 +376,20 @@ def test_pages_without_article_lose_what_their_site_repeats(spark):
     assert sorted(r.text for r in found) == sorted([*own, "", "twice"])
 
 
+def test_articles_lose_only_notices_that_nearly_all_of_their_site_have(spark):
+    notice, line = "Our readers pay for this paper so please join them today", "The mayor said that the bridge will open again in spring"
+    # All articles of h have the notice, half of them a line; i has the notice in too few articles to tell. Headings stay.
+    own = {k: [f"Story {k}", "What happened", *[line] * (k % 2)] for k in range(40)}
+    rows = [(k, f"http://{'h' if k < 30 else 'i'}.example/{k}", f"<article><p>{'<p>'.join([*b, notice])}</article>") for k, b in own.items()]
+    rows += [(40, "http://h.example/40", None), (41, "http://h.example/41", "<article><p>Short</article>")]
+    path = scratch_path(spark, "articles")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(path)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # the notice reaches over many batches
+    found = {r.page_id: r.text for r in main_text(spark.read.parquet(path)).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {k: "\n\n".join([*b, *[notice] * (k >= 30)]) for k, b in own.items()} | {40: "", 41: "Short"}
+
+
 def test_repeats_are_counted_over_all_pages_of_a_host(spark):
     notice = "Tickets for the summer concert are sold at the old mill"
     own = [" ".join(f"u{k}x{n}" for n in range(9)) for k in range(3000)]
