@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import trips
-from tablewright.session import scratch_path
+from tablewright.session import scratch_path, session_settings
 from tablewright.sources.files import read_files, write_files
 
 PROPS = list(trips.PUBLISHED_ORDER)
@@ -114,3 +114,21 @@ def test_summary_job_reads_back_what_it_wrote(spark, entities):
 def test_cleaning_scans_only_the_kind_and_broadcasts_the_small_key_set(entities):
     plan = trips.prepare_cleaning(entities).cleaned()._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_many_repeated_keys_are_left_out_without_sorting_the_trips(spark, entities, monkeypatch):
+    no_zone = [_entity(11, fare="12", do=None), _entity(12, fare="12", do=None), _entity(13, fare="13", do=None),
+               _entity(14, fare="", pu=""), _entity(15, fare="", pu="")]
+    entities = entities.unionAll(spark.createDataFrame(no_zone, trips.TRIP_ENTITY_SCHEMA))
+    written = []
+
+    def write(df, target, fmt):
+        written.extend([sorted(r.fare_amount for r in df.collect()), df._jdf.queryExecution().executedPlan().toString()])
+
+    monkeypatch.setattr(trips, "write_files", write)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trips.clean_trips(entities, "not written", properties=[c for c in PROPS if c != "DOLocationID"])
+    fares, plan = written
+    assert fares == ["-19", "10", "11", "13", "7"]
+    ran = plan.split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in ran and "Sort" not in ran
