op12_ranked_search: stop making accumulators by a count, not by ranking

Symptom: ranking spends most of its time finding the k-th best of all of a batch's documents again after every query term.
Evidence: of 4.7 s in the ranking of 25,000 documents for 200 queries, np.partition took 3.0 s, in 13,118 calls.
Fix: the k-th best score only serves to tell when the terms to come cannot lift a new document among the best. That is so once k documents have more than those terms can give, which one count shows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 490 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1589 -> 659 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 403 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -92,12 +92,9 @@ def accumulate(query: Query, starts: np.ndarray, docs: np.ndarray, gains: np.nda
     for term, weight, bound in zip(query.terms, query.weights, ahead, strict=True):
         part = slice(starts[term], starts[term + 1])
         found = docs[part]
-        if create and bound < least:
-            create = False
+        create = create and bound >= least and np.count_nonzero(scores > bound) < k
         if create:
             scores[found] += weight * gains[part]
-            if size > k:
-                least = max(least, int(np.partition(scores, size - k)[size - k]))
         else:
             alive = scores[found] > 0
             scores[found[alive]] += weight * gains[part][alive]

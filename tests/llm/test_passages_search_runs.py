@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tablewright.llm.periodic_runs import collapse_runs, find_runs
-from tablewright.llm.ranked_search import search
+from tablewright.llm.ranked_search import Query, accumulate, search
 from tablewright.llm.repeated_passages import remove_repeated_passages
 from tablewright.llm.suffix_automaton import SuffixAutomaton
 from tablewright.session import scratch_path
@@ -93,6 +93,24 @@ def test_search_equals_scoring_every_document(spark, docs, rows):
     assert search(docs.limit(0), queries).count() == 0
 
 
+def test_accumulators_stop_without_ranking_all_documents_at_every_term(monkeypatch):
+    monkeypatch.delattr(np, "partition")
+    rng, unmade = np.random.default_rng(3), 0
+    for k in (1, 3, 10, 40, 41):
+        has = rng.random((6, 40)) < np.array([[0], [0.05], [0.1], [0.3], [0.8], [1]])
+        has[:, 7] = False
+        gains = rng.integers(1, 100, has.shape) * has
+        weights = np.array([90, 80, 60, 40, 3, 1])
+        term, doc = np.nonzero(has)
+        starts = np.searchsorted(term, np.arange(7))
+        scores = accumulate(Query(0, np.arange(6), weights), starts, doc, gains[has], gains.max(axis=1), 40, k, 1)
+        full = weights @ gains
+        best = (full > 0) & (full >= np.sort(full)[::-1][min(k, 40) - 1])
+        assert (scores[best] == full[best]).all() and ((scores == full) | (scores == 0)).all()
+        unmade += ((scores == 0) & (full > 0)).sum()
+    assert unmade
+
+
 def runs_by_comparison(words):
     """Every stretch of at least 24 words and three periods, with its smallest period."""
     found = {}
