op12_ranked_search: hash words from running sums with shared powers

Symptom: counting query terms in documents takes most of the search's Python time, and hashing the words is the largest part of it.
Evidence: word_hashes took 1.8 of 4.1 s of the counting in 84 MB of text. For every byte of every piece it worked out the place in its word and looked up a power there.
Fix: one running sum over a piece gives the hash of each word as a difference. The powers for it are computed once and serve all pieces. The hashes are the same numbers as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 490 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1589 -> 659 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 403 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -7,6 +7,7 @@ return. Other tables of breaks give other words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_LONG_WORD = 64
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 class Piece(NamedTuple):
@@ -63,15 +64,21 @@ def _piece(row: int, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray)
 
 
 def word_hashes(piece: Piece) -> np.ndarray:
-    """A 64-bit hash of every word."""
-    lengths = piece.ends - piece.starts
-    if not len(lengths):
-        return np.empty(0, np.uint64)
-    powers = np.multiply.accumulate(np.full(max(_LONG_WORD, int(lengths.max())), _BASE))
-    flat = piece.data[piece.inside]
-    begin = np.cumsum(lengths) - lengths
-    place = np.arange(len(flat)) - np.repeat(begin, lengths)
-    return mix(np.add.reduceat((flat + np.uint64(1)) * powers[place], begin))
+    """A 64-bit hash of every word: a polynomial over its bytes, taken from sums that run over the whole piece."""
+    up, down = _powers(max(PIECE_BYTES, len(piece.data)))
+    sums = np.zeros(len(piece.data) + 1, np.uint64)
+    np.add(piece.data, np.uint64(1), out=sums[1:])
+    sums[1:] *= up[:len(piece.data)]
+    np.cumsum(sums, out=sums)
+    return mix((sums[piece.ends] - sums[piece.starts]) * down[piece.starts])
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 1 to n of the hash's base, and 0 to n - 1 of its inverse."""
+    up, down = np.full(n, _BASE), np.full(n, _INVERSE)
+    down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
 def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
