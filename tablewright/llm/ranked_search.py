op12_ranked_search: lower-case and split text with bytes methods

Symptom: after hashing, looking up every byte of the documents in two tables of 256 entries is the next cost of finding terms.
Evidence: on 34 MB of text the table lookups took 0.17 s each; bytes.lower took 0.04 s and bytes.translate 0.09 s for the same results.
Fix: lower-casing and the marking of word bytes use these two methods.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 490 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1589 -> 659 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 78 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 403 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.words import LOWER, pieces, word_hashes
+from tablewright.llm.words import lower, pieces, word_hashes
 from tablewright.sources.files import read_table
 from tablewright.sources.tables import ScratchTables
 
@@ -49,7 +49,7 @@ class Query(NamedTuple):
 def _term_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, word offsets of the texts, and term hashes, piece by piece."""
     for piece in pieces(column, _BREAKS):
-        yield piece.row, piece.first, word_hashes(piece._replace(data=LOWER[piece.data]))
+        yield piece.row, piece.first, word_hashes(piece._replace(data=lower(piece.data)))
 
 
 def _count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,6 @@ PIECE_BYTES = 1 << 20
 
 #: Bytes that are white space.
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-#: Every byte, A-Z as a-z.
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -53,7 +51,7 @@ def pieces(column: pa.Array, breaks: np.ndarray = SPACES) -> Iterator[Piece]:
 
 def _piece(row: int, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray) -> Piece:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~breaks[data]
+    inside[1:-1] = np.frombuffer(data.tobytes().translate((~breaks).tobytes()), bool)
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]  # words end where their text ends
@@ -63,6 +61,11 @@ def _piece(row: int, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray)
     return Piece(row, data, inside[1:-1], starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes of text with A-Z as a-z."""
+    return np.frombuffer(data.tobytes().lower(), np.uint8)
+
+
 def word_hashes(piece: Piece) -> np.ndarray:
     """A 64-bit hash of every word: a polynomial over its bytes, taken from sums that run over the whole piece."""
     up, down = _powers(max(PIECE_BYTES, len(piece.data)))

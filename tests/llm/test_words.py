@@ -28,3 +28,9 @@ def test_powers_are_computed_once_for_all_pieces(monkeypatch):
     for piece in pieces:
         words.word_hashes(piece)
     assert len(pieces) > 10 and words._powers.cache_info().misses == 1
+
+
+def test_lower_changes_only_ascii_letters():
+    text = "".join(map(chr, range(256))).encode()
+    assert words.lower(np.frombuffer(text, np.uint8)).tobytes().decode() == "".join(chr(c).lower() if c < 128 else chr(c) for c in range(256))
+    assert len(words.lower(np.empty(0, np.uint8))) == 0
